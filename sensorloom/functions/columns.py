@@ -49,6 +49,11 @@ NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 #: Exact decimal type used to add text numbers without rounding drift.
 EXACT = "decimal(38,18)"
 
+#: Exact type for means of measurements (at most six decimals).  Its unscaled
+#: sums stay below 2**53, so the final conversion to double is exact and the
+#: mean is the correctly rounded quotient, whatever the partitioning.
+MEAN_EXACT = "decimal(38,6)"
+
 
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -208,14 +213,17 @@ def pending_bool(c: str | Column) -> Column:
     return F.when(c == "True", F.lit(True)).when(c == "False", F.lit(False))
 
 
-def decimal_value(c: str | Column) -> Column:
+def decimal_value(c: str | Column, dtype: str = EXACT) -> Column:
     """The exact value of a text that reads as a plain decimal number, else null."""
     c = col(c)
-    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast(EXACT))
+    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast(dtype))
 
 
 def exact_mean(values: Column) -> Column:
-    """Mean of exact decimals, summed without rounding and divided once."""
+    """Mean of exact decimals, summed without rounding and divided once.
+
+    Pass values cast to ``MEAN_EXACT``.
+    """
     return F.sum(values).cast("double") / F.count(values)
 
 

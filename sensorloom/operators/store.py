@@ -154,13 +154,16 @@ def load_readings(store: Store, long: DataFrame, stage: str,
     long.write.mode("overwrite").parquet(f"{stage}/long")
     staged = spark.read.parquet(f"{stage}/long")
 
-    store.append("networks", new_ids(store.read("networks"), staged, "networkID", "networkName"))
-    store.append("applications", new_ids(store.read("applications"), staged, "applicationID", "applicationName"))
-    store.append("sensors", new_sensors(staged, store.read("sensors")))
-    store.append("data_types", new_names(staged, store.read("data_types"), "dataType", "dataType",
-                                         "dataTypeID", "dataType"))
-    store.append("plot_labels", new_names(staged, store.read("plot_labels"), "plotLabel", "plotLabel",
-                                          "plotLabelID", "plotLabel"))
+    store.append_all({
+        "networks": new_ids(store.read("networks"), staged, "networkID", "networkName"),
+        "applications": new_ids(store.read("applications"), staged, "applicationID", "applicationName"),
+    })
+    store.append_all({
+        "sensors": new_sensors(staged, store.read("sensors")),
+        "data_types": new_names(staged, store.read("data_types"), "dataType", "dataType", "dataTypeID", "dataType"),
+        "plot_labels": new_names(staged, store.read("plot_labels"), "plotLabel", "plotLabel", "plotLabelID",
+                                 "plotLabel"),
+    })
 
     keyed = resolve_keys(staged, store.read("sensors"), store.read("data_types"), store.read("plot_labels"))
     keyed = keyed.withColumn("readingID", reading_id())
@@ -169,9 +172,8 @@ def load_readings(store: Store, long: DataFrame, stage: str,
 
     if "readings" in children:
         store.append("readings", not_yet_stored(fact_rows(keyed), store.read("readings")))
-    for table in STATUS_TABLES:
-        if table in children:
-            store.append(table, not_yet_stored(status_rows(keyed, table), store.read(table)))
+    store.append_all({t: not_yet_stored(status_rows(keyed, t), store.read(t))
+                      for t in STATUS_TABLES if t in children})
     return keyed
 
 

@@ -48,7 +48,7 @@ def parsed_polls(polls: DataFrame) -> DataFrame:
 
 
 def exact_value(c: str) -> F.Column:
-    return F.col(c).cast(C.EXACT)
+    return F.col(c).cast(C.MEAN_EXACT)
 
 
 def resample_mean(series: DataFrame, keys: Sequence[str], ts: str = "ts", value: str = "value",

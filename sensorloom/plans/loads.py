@@ -31,13 +31,14 @@ LOADED_COLUMNS = ["readingID", "dataMessageGUID", "position", "sensorName", "app
 def seed_store(store: Store, spark: SparkSession, data_dir: str) -> Store:
     """Start a store from the existing normalised dimension tables of a data folder."""
     sensors = read_table(spark, data_dir, "store_sensors")
-    store.append("sensors", sensors)
-    store.append("data_types", read_table(spark, data_dir, "store_data_types"))
-    store.append("plot_labels", read_table(spark, data_dir, "store_plot_labels"))
-    store.append("networks", sensors.select("networkID").distinct()
-                 .withColumn("networkName", F.lit(None).cast("string")))
-    store.append("applications", sensors.select("applicationID").distinct()
-                 .withColumn("applicationName", F.lit(None).cast("string")))
+    store.append_all({
+        "sensors": sensors,
+        "data_types": read_table(spark, data_dir, "store_data_types"),
+        "plot_labels": read_table(spark, data_dir, "store_plot_labels"),
+        "networks": sensors.select("networkID").distinct().withColumn("networkName", F.lit(None).cast("string")),
+        "applications": sensors.select("applicationID").distinct()
+        .withColumn("applicationName", F.lit(None).cast("string")),
+    })
     return store.create()
 
 

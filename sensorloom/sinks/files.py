@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 #: CSV settings shared by writers and readers so that values survive a round trip.
 CSV_OPTIONS = {
     "header": "true",
+    # Null is written as \N and '' as a quoted empty field, so the two stay
+    # apart; a text value that is exactly \N reads back as null.
     "nullValue": "\\N",
-    "emptyValue": '""',
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",

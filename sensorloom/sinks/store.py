@@ -10,6 +10,9 @@ load that failed half-way is repaired by running it again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +48,21 @@ PRIMARY_KEYS = {"networks": "networkID", "applications": "applicationID", "senso
                 "data_types": "dataTypeID", "plot_labels": "plotLabelID", "readings": "readingID"}
 
 
+def run_concurrently(actions: list[Callable[[], None]]) -> None:
+    """Run independent Spark actions as concurrent jobs and wait for all of them.
+
+    The scheduler interleaves their tasks, so small writes share the cluster
+    instead of queueing one behind another.  The first failure is raised.
+    """
+    if len(actions) <= 1:
+        for action in actions:
+            action()
+        return
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        for future in [pool.submit(a) for a in actions]:
+            future.result()
+
+
 class Store:
     """Paths, reads and appends of the ten store tables below one root folder."""
 
@@ -57,10 +75,10 @@ class Store:
 
     def create(self) -> Store:
         """Create any missing table as an empty, typed table."""
-        for table in LOAD_ORDER:
-            if not self._exists(table):
-                empty = self.spark.createDataFrame([], TABLE_SCHEMAS[table])
-                self._write(table, empty, "overwrite")
+        missing = [t for t in LOAD_ORDER if not self._exists(t)]
+        run_concurrently([
+            (lambda t=t: self._write(t, self.spark.createDataFrame([], TABLE_SCHEMAS[t]), "overwrite", False))
+            for t in missing])
         return self
 
     def read(self, table: str) -> DataFrame:
@@ -74,22 +92,18 @@ class Store:
     def append(self, table: str, df: DataFrame) -> None:
         self._write(table, df.select(*TABLE_SCHEMAS[table].fieldNames()), "append")
 
-    def replace(self, table: str, df: DataFrame, root: str) -> Store:
-        """Write a rewritten table below a new root; the old table is left untouched.
+    def append_all(self, tables: dict[str, DataFrame]) -> None:
+        """Append to several tables at once; use only for tables that do not depend on each other."""
+        run_concurrently([(lambda t=t, df=df: self.append(t, df)) for t, df in tables.items()])
 
-        Parquet tables cannot overwrite a table they are read from, so
-        rewrites (cascades, deduplication) produce a new store generation.
-        """
-        target = Store(self.spark, root)
-        target._write(table, df.select(*TABLE_SCHEMAS[table].fieldNames()), "overwrite")
-        return target
-
-    def _write(self, table: str, df: DataFrame, mode: str) -> None:
-        if table in PARTITIONED:
+    def _write(self, table: str, df: DataFrame, mode: str, spread: bool = True) -> None:
+        if table in PARTITIONED and spread:
             # Contiguous (day, id) ranges: each task writes a few day folders,
             # and a day holding much of the data still spreads over many tasks.
             df = df.repartitionByRange(F.col("message_day"), F.col("readingID"))
             writer = df.write.mode(mode).partitionBy("message_day")
+        elif table in PARTITIONED:
+            writer = df.write.mode(mode).partitionBy("message_day")
         else:
             writer = df.write.mode(mode)
         writer.parquet(self.path(table))
