@@ -76,20 +76,18 @@ def explode_measurands(df: DataFrame, columns: Sequence[str] = PACKED_COLUMNS,
     Every column in ``columns`` is split on every literal delimiter, keeping
     empty tokens.  A message yields as many rows as its longest list; shorter
     lists are padded with ''.  A null list counts as ''.  Other columns are
-    copied to every row.  The work is one generator in the same stage as the
-    scan, so filters and projections still reach the Parquet reader.
+    copied to every row.  Each list is split once; ``arrays_zip`` pads the
+    shorter lists with nulls and ``posexplode`` numbers the positions, all in
+    generated code and in the same stage as the scan, so filters and
+    projections still reach the Parquet reader.
     """
     columns = list(columns)
-    arrays = {c: C.split_any(F.coalesce(F.col(c), F.lit("")), delimiters) for c in columns}
-    longest = F.greatest(*[F.size(a) for a in arrays.values()]) if len(columns) > 1 else F.size(arrays[columns[0]])
-    rows = F.transform(
-        F.sequence(F.lit(0), longest - 1),
-        lambda i: F.struct(i.alias(position), *[F.coalesce(F.get(a, i), F.lit("")).alias(c)
-                                                for c, a in arrays.items()]),
-    )
+    arrays = {f"_list_{c}": C.split_any(F.coalesce(F.col(c), F.lit("")), delimiters) for c in columns}
     keep = [c for c in df.columns if c not in columns and c != position]
-    exploded = df.select(*keep, F.inline(rows))
-    return exploded
+    lists = df.select(*keep, *[a.alias(name) for name, a in arrays.items()])
+    zipped = lists.select(*keep, F.posexplode(F.arrays_zip(*[F.col(n) for n in arrays])).alias("_pos", "_row"))
+    return zipped.select(*keep, F.col("_pos").cast("int").alias(position),
+                         *[F.coalesce(F.col(f"_row._list_{c}"), F.lit("")).alias(c) for c in columns])
 
 
 def first_per_key(df: DataFrame, key: str, order: Sequence[str | Column], keep_null_keys: bool = True,

@@ -131,13 +131,34 @@ def status_rows(keyed: DataFrame, table: str) -> DataFrame:
                         F.to_date("messageDate").alias("message_day"))
 
 
-def not_yet_stored(rows: DataFrame, stored: DataFrame, key: str = "readingID") -> DataFrame:
-    """Rows whose key is not stored yet, reading back only the days the batch touches."""
-    days = rows.select(F.col("message_day").alias("_day")).distinct()
-    touched = (stored.join(days, stored["message_day"].eqNullSafe(days["_day"]), "left_semi")
-               .select(F.col(key).alias("_key"), F.col("message_day").alias("_day")))
-    cond = (rows[key] == touched["_key"]) & rows["message_day"].eqNullSafe(touched["_day"])
-    return rows.join(touched, cond, "left_anti")
+#: Most day partitions a load names explicitly when it reads back stored rows.
+MAX_PRUNED_DAYS = 5000
+
+
+def touched_days(rows: DataFrame, max_days: int = MAX_PRUNED_DAYS) -> list | None:
+    """The distinct message days of a batch, or None when there are more than ``max_days``.
+
+    The list is bounded by the calendar span of the batch, not by its size.
+    """
+    days = [r[0] for r in rows.select("message_day").distinct().limit(max_days + 1).collect()]
+    return None if len(days) > max_days else days
+
+
+def not_yet_stored(rows: DataFrame, stored: DataFrame, key: str = "readingID",
+                   days: list | None = None) -> DataFrame:
+    """Rows whose key is not stored yet.
+
+    With ``days`` given, only those day partitions of the stored table are
+    read back (static partition pruning); otherwise the whole table is.
+    """
+    if days is not None:
+        cond = F.col("message_day").isin([d for d in days if d is not None])
+        if any(d is None for d in days):
+            cond = cond | F.col("message_day").isNull()
+        stored = stored.where(cond)
+    touched = stored.select(F.col(key).alias("_key"), F.col("message_day").alias("_day"))
+    match = (rows[key] == touched["_key"]) & rows["message_day"].eqNullSafe(touched["_day"])
+    return rows.join(touched, match, "left_anti")
 
 
 def load_readings(store: Store, long: DataFrame, stage: str,
@@ -170,9 +191,10 @@ def load_readings(store: Store, long: DataFrame, stage: str,
     keyed.write.mode("overwrite").parquet(f"{stage}/keyed")
     keyed = spark.read.parquet(f"{stage}/keyed")
 
+    days = touched_days(fact_rows(keyed))
     if "readings" in children:
-        store.append("readings", not_yet_stored(fact_rows(keyed), store.read("readings")))
-    store.append_all({t: not_yet_stored(status_rows(keyed, t), store.read(t))
+        store.append("readings", not_yet_stored(fact_rows(keyed), store.read("readings"), days=days))
+    store.append_all({t: not_yet_stored(status_rows(keyed, t), store.read(t), days=days)
                       for t in STATUS_TABLES if t in children})
     return keyed
 

@@ -39,7 +39,7 @@ def seed_store(store: Store, spark: SparkSession, data_dir: str) -> Store:
         "applications": sensors.select("applicationID").distinct()
         .withColumn("applicationName", F.lit(None).cast("string")),
     })
-    return store.create()
+    return store
 
 
 def new_store(spark: SparkSession, data_dir: str, purpose: str, seed: bool = True) -> tuple[Store, str]:
@@ -48,8 +48,6 @@ def new_store(spark: SparkSession, data_dir: str, purpose: str, seed: bool = Tru
     store = Store(spark, f"{root}/store")
     if seed:
         seed_store(store, spark, data_dir)
-    else:
-        store.create()
     return store, root
 
 

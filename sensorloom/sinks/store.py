@@ -82,12 +82,15 @@ class Store:
         return self
 
     def read(self, table: str) -> DataFrame:
-        """The table with its declared schema; the partition column comes last."""
+        """The table with its declared schema; a table not written yet reads as empty."""
         schema = TABLE_SCHEMAS[table]
         reader = self.spark.read.schema(schema)
         if table in PARTITIONED:
             reader = reader.option("basePath", self.path(table))
-        return reader.parquet(self.path(table)).select(*schema.fieldNames())
+        try:
+            return reader.parquet(self.path(table)).select(*schema.fieldNames())
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
 
     def append(self, table: str, df: DataFrame) -> None:
         self._write(table, df.select(*TABLE_SCHEMAS[table].fieldNames()), "append")
