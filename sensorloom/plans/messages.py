@@ -183,6 +183,20 @@ def export_pivot_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.options(header="true").csv(f"{root}/pivot")
 
 
+def sensor_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every name each vendor sensor has used: first and last use and message count.
+
+    The store keys sensors by name, so a renamed device becomes a new store
+    sensor; this lists the sensors affected (those with more than one name).
+    """
+    names = (_log(spark, data_dir).where(F.col("sensorName").isNotNull())
+             .groupBy("sensorID", "sensorName")
+             .agg(F.min("messageDate").alias("first_seen"), F.max("messageDate").alias("last_seen"),
+                  F.count_distinct("dataMessageGUID").alias("messages")))
+    renamed = names.groupBy("sensorID").count().where(F.col("count") > 1).select("sensorID")
+    return names.join(renamed, "sensorID", "left_semi")
+
+
 def safe_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Output names of catalog sensors: letters and digits only."""
     return read_table(spark, data_dir, "sensor_catalog").select("SensorID", C.safe_name("SensorName").alias("safe"))

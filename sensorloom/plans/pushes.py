@@ -58,3 +58,12 @@ def archive_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pushes whose body is not valid JSON."""
     return E.quarantine(_parsed(spark, data_dir))
+
+
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pushes per received day: all, malformed bodies, and bodies without messages."""
+    parsed = _parsed(spark, data_dir)
+    empty = F.col("valid") & (F.coalesce(F.size("envelope.sensorMessages"), F.lit(-1)) <= 0)
+    return (parsed.groupBy(F.to_date("received_at").alias("received_date"))
+            .agg(F.count(F.lit(1)).alias("pushes"), F.sum(F.when(~F.col("valid"), 1).otherwise(0)).alias("malformed"),
+                 F.sum(F.when(empty, 1).otherwise(0)).alias("without_messages")))

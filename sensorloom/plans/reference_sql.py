@@ -474,7 +474,27 @@ _ENV_FIRST = (f"SELECT * FROM ({_ENV_MSGS}) WHERE networkID = '71042' QUALIFY da
 INGEST_LONG = f"SELECT {LONG_SELECT} FROM ({exploded('(' + _ENV_TYPED + '(' + repaired('(' + _ENV_FIRST + ')') + '))')})"
 INGEST_ENVELOPES = f"SELECT {LOADED} FROM ({_with_id(INGEST_LONG)})"
 
+SENSOR_RENAMES = """
+SELECT sensorID, sensorName, min(messageDate) AS first_seen, max(messageDate) AS last_seen,
+       count(DISTINCT dataMessageGUID) AS messages
+FROM message_log WHERE sensorName IS NOT NULL
+  AND sensorID IN (SELECT sensorID FROM message_log WHERE sensorName IS NOT NULL
+                   GROUP BY sensorID HAVING count(DISTINCT sensorName) > 1)
+GROUP BY sensorID, sensorName
+"""
+QUARANTINE_REPORT = """
+SELECT CAST(received_at AS DATE) AS received_date, count(*) AS pushes,
+       CAST(sum(CASE WHEN NOT v THEN 1 ELSE 0 END) AS BIGINT) AS malformed,
+       CAST(sum(CASE WHEN v AND coalesce(CASE WHEN json_type(CAST(body AS JSON), '$.sensorMessages') = 'ARRAY'
+                THEN json_array_length(CAST(body AS JSON), '$.sensorMessages') END, -1) <= 0 THEN 1 ELSE 0 END)
+            AS BIGINT) AS without_messages
+FROM (SELECT *, coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS v FROM envelopes)
+GROUP BY 1
+"""
+
 REFERENCE_SQL = {
+    "sensor_renames": SENSOR_RENAMES,
+    "quarantine_report": QUARANTINE_REPORT,
     "backfill_from_table": BACKFILL_FROM_TABLE,
     "backfill_unrepaired": BACKFILL_UNREPAIRED,
     "ingest_envelopes": INGEST_ENVELOPES,
