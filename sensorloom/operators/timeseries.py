@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorloom.functions import columns as C
@@ -35,9 +35,10 @@ def conform_series(polls: DataFrame) -> DataFrame:
                         C.parse_poll_time("PollTimeStamp").alias("ts"), F.col("VarValue").alias("value"))
 
 
-def distinct_records(polls: DataFrame, key: str = "RECID") -> DataFrame:
-    """One row per record id; repeated records are exact copies."""
-    return polls.dropDuplicates([key])
+def distinct_records(polls: DataFrame) -> DataFrame:
+    """One row per record: records repeated under one id are exact copies, so a plain
+    ``distinct`` removes them, as a hash aggregate rather than a sort."""
+    return polls.distinct()
 
 
 def parsed_polls(polls: DataFrame) -> DataFrame:
@@ -63,31 +64,21 @@ def resample_mean(series: DataFrame, keys: Sequence[str], ts: str = "ts", value:
             .agg(C.exact_mean(exact_value(value)).alias("mean_value"), F.count(F.lit(1)).alias("n")))
 
 
-def hour_grid(spans: DataFrame, keys: Sequence[str], first: str, last: str, out: str = "Datetime") -> DataFrame:
-    """Every hour from ``first`` to ``last`` inclusive, per key.
-
-    Expands by day, then by hour within the day, so no single array grows
-    with the length of a span.
-    """
-    day0 = F.to_date(first)
-    days = spans.select(*keys, first, last, F.explode(F.sequence(day0, F.to_date(last))).alias("_day"))
-    day_start = F.col("_day").cast("timestamp_ntz")
-    lo = F.greatest(F.col(first), day_start)
-    hi = F.least(F.col(last), F.timestamp_add("HOUR", F.lit(23), day_start))
-    hours = days.where(lo <= hi).select(
-        *keys, F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 HOUR"))).alias(out))
-    return hours
-
-
 def fill_time_grid(means: DataFrame, keys: Sequence[str], time: str = "Datetime",
                    value: str = "value") -> DataFrame:
     """Give every key every hour between its first and last, null where nothing was measured.
 
-    ``means`` holds one row per key and hour.  Nothing is interpolated.
+    ``means`` holds one row per key and hour.  Nothing is interpolated.  Each
+    measured hour emits itself and the empty hours up to the next measured
+    hour of its key, so the means are computed once and never joined back.
+    The window runs over hourly rows (at most 24 a day per key), not raw
+    records, so a key holding much of the data stays small here.
     """
-    spans = means.groupBy(*keys).agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
-    grid = hour_grid(spans, keys, "_first", "_last", time)
-    return grid.join(means.select(*keys, time, value), [*keys, time], "left")
+    with_next = means.withColumn("_next", F.lead(time).over(Window.partitionBy(*keys).orderBy(time)))
+    last_empty = F.coalesce(F.timestamp_add("HOUR", F.lit(-1), F.col("_next")), F.col(time))
+    hours = F.sequence(F.col(time), F.greatest(F.col(time), last_empty), F.expr("INTERVAL 1 HOUR"))
+    spread = with_next.select(*keys, F.col(time).alias("_measured"), value, F.explode(hours).alias(time))
+    return spread.select(*keys, time, F.when(F.col(time) == F.col("_measured"), F.col(value)).alias(value))
 
 
 def hourly_polls(polls: DataFrame, keys: Sequence[str] = ("DeviceGUID", "metric")) -> DataFrame:
