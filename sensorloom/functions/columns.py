@@ -144,6 +144,18 @@ def bucket_floor(ts: str | Column, minutes: int) -> Column:
     return F.timestamp_add("MINUTE", start.cast("int"), day)
 
 
+def day_slices(start: str | Column, end: str | Column, fmt: str = "yyyy-MM-dd") -> Column:
+    """One-day request bounds over ``[start, end)``, time of day discarded.
+
+    An array of ``(day_from, day_to)`` structs formatted with ``fmt``;
+    explode it to get one row per day.  An empty range gives an empty array.
+    """
+    first, stop = F.to_date(col(start)), F.to_date(col(end))
+    days = F.when(stop > first, F.sequence(first, F.date_sub(stop, 1))).otherwise(F.array().cast("array<date>"))
+    return F.transform(days, lambda d: F.struct(F.date_format(d, fmt).alias("day_from"),
+                                                F.date_format(F.date_add(d, 1), fmt).alias("day_to")))
+
+
 def normalise_guid(c: str | Column) -> Column:
     """The first GUID in a text, lower-cased; null when there is none."""
     found = F.regexp_extract(col(c), GUID_PATTERN, 1)

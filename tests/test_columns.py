@@ -75,6 +75,14 @@ def test_poll_time_forms(spark):
     assert out[3:] == [None, None, None]
 
 
+def test_day_slices(spark):
+    df = spark.createDataFrame([("2019-09-03 17:00:00", "2019-09-06 01:00:00"), ("2020-01-02", "2020-01-02")],
+                               "a string, b string")
+    out = [[tuple(s) for s in r[0]] for r in df.select(C.day_slices("a", "b")).collect()]
+    assert out[0] == [("2019-09-03", "2019-09-04"), ("2019-09-04", "2019-09-05"), ("2019-09-05", "2019-09-06")]
+    assert out[1] == []
+
+
 def test_guid_and_names(spark):
     df = spark.createDataFrame([("{ABCDEF01-2345-6789-abcd-ef0123456789}", "Büro 4 - 6/x.y"), ("none", None)],
                                "g string, n string")
