@@ -79,22 +79,18 @@ def wide_report(cells: DataFrame, keys: Sequence[tuple[str, str]],
                 values: Sequence[str] = ("rawData", "dataValue", "plotValues")) -> DataFrame:
     """The per-sensor pivot: one column per (type, label, value), names alphanumeric only.
 
-    ``keys`` are the (data type, plot label) pairs to lay out.  Names that
-    collide after cleaning are rejected.
+    ``keys`` are the (data type, plot label) pairs to lay out.  Each column is
+    one conditional aggregate over the index group, as a pivot is; a cell is
+    unique per group and pair, so ``max`` just picks it.  Names that collide
+    after cleaning are rejected.
     """
-    names = {}
+    columns, seen = [], set()
     for dt, pl in keys:
         for v in values:
-            name = "".join(ch for ch in f"{dt}_{pl}_{v}" if ch.isalnum() or ch == "_")
-            clean = "".join(ch for ch in name if ch.isalnum())
-            if clean in names.values():
-                raise ValueError(f"pivot columns collide after cleaning: {clean}")
-            names[(dt, pl, v)] = clean
-    pair = F.concat_ws("\u001f", F.col("dataType"), F.col("plotLabel"))
-    pair_keys = [f"{dt}\u001f{pl}" for dt, pl in keys]
-    wide = (cells.withColumn("_pair", pair).groupBy(*index)
-            .pivot("_pair", pair_keys).agg(*[F.first(f"{v}_sum").alias(v) for v in values]))
-    renames = {}
-    for (dt, pl, v), clean in names.items():
-        renames[f"{dt}\u001f{pl}_{v}" if len(values) > 1 else f"{dt}\u001f{pl}"] = clean
-    return wide.withColumnsRenamed(renames)
+            name = "".join(ch for ch in f"{dt}{pl}{v}" if ch.isalnum())
+            if name in seen:
+                raise ValueError(f"pivot columns collide after cleaning: {name}")
+            seen.add(name)
+            hit = (F.col("dataType") == dt) & (F.col("plotLabel") == pl)
+            columns.append(F.max(F.when(hit, F.col(f"{v}_sum"))).alias(name))
+    return cells.groupBy(*index).agg(*columns)

@@ -73,9 +73,15 @@ def enrich_gateways(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensor list under message names; the gateway list is ``conform_gateways``."""
-    sensors, _ = H.conform_catalogs(read_table(spark, data_dir, "sensor_catalog"),
-                                    read_table(spark, data_dir, "gateway_catalog"))
+    """The sensor list under message names; the gateway list is the second output.
+
+    The conformed gateway list is written beside the run (``gateways``) and is
+    also returned by ``conform_gateways``.
+    """
+    root = run_folder(spark, "conform_catalogs")
+    sensors, gateways = H.conform_catalogs(read_table(spark, data_dir, "sensor_catalog"),
+                                           read_table(spark, data_dir, "gateway_catalog"))
+    gateways.write.mode("overwrite").parquet(f"{root}/gateways")
     return sensors
 
 
