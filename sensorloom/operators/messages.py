@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions import columns as C
@@ -90,22 +90,22 @@ def explode_measurands(df: DataFrame, columns: Sequence[str] = PACKED_COLUMNS,
                          *[F.coalesce(F.col(f"_row._list_{c}"), F.lit("")).alias(c) for c in columns])
 
 
-def first_per_key(df: DataFrame, key: str, order: Sequence[str | Column], keep_null_keys: bool = True,
+def first_per_key(df: DataFrame, key: str, order: Sequence[str], keep_null_keys: bool = True,
                   tie_break: Sequence[str] = ()) -> DataFrame:
-    """Keep the first row of each key under a total order.
+    """Keep the first row of each key under an order (ascending, nulls last).
 
-    Rows with a null key are all kept, since a missing key identifies nothing.
-    The rank-1 filter lets Spark cut each group before the shuffle, and groups
-    are as small as the number of copies of one message.
+    An aggregate (``min_by`` over the whole row) rather than a window: copies
+    are combined map-side before the shuffle, so a key repeated in a large
+    share of all rows never lands whole in one task.  Rows with a null key
+    are all kept, since a missing key identifies nothing.
     """
-    order_cols = [F.col(o).asc_nulls_last() if isinstance(o, str) else o for o in order]
-    order_cols += [F.col(t).asc_nulls_last() for t in tie_break]
-    w = Window.partitionBy(key).orderBy(*order_cols)
-    ranked = df.withColumn("_rank", F.row_number().over(w))
-    cond = F.col("_rank") == 1
+    ordering = F.struct(*[c for o in [*order, *tie_break] for c in (F.col(o).isNull(), F.col(o))])
+    firsts = (df.where(F.col(key).isNotNull()).groupBy(key)
+              .agg(F.min_by(F.struct(*df.columns), ordering).alias("_first"))
+              .select(*[F.col(f"_first.{c}").alias(c) for c in df.columns]))
     if keep_null_keys:
-        cond = cond | F.col(key).isNull()
-    return ranked.where(cond).drop("_rank")
+        firsts = firsts.unionByName(df.where(F.col(key).isNull()))
+    return firsts
 
 
 def to_long_readings(exploded: DataFrame, extra: Sequence[str] = ()) -> DataFrame:

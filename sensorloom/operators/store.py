@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions import columns as C
@@ -220,13 +220,20 @@ def find_duplicate_readings(readings: DataFrame) -> DataFrame:
     """Surplus readings that repeat another in every column but the id.
 
     Nulls count as equal.  The smallest id of each group survives; each other
-    row is listed with the survivor as ``kept_readingID``.  Groups are as
-    small as the number of copies of one reading, so a window is cheap here.
+    row is listed with the survivor as ``kept_readingID``.  Groups are found
+    by an aggregate that combines map-side, and only groups with copies are
+    joined back, so a reading copied many times does not overload one task.
     """
-    w = F.min("readingID").over(Window.partitionBy(*DUPLICATE_KEYS))
-    return (readings.select("readingID", *DUPLICATE_KEYS).withColumn("kept_readingID", w)
-            .where(F.col("readingID") != F.col("kept_readingID"))
-            .select("readingID", "kept_readingID"))
+    groups = (readings.groupBy(*DUPLICATE_KEYS)
+              .agg(F.min("readingID").alias("kept_readingID"), F.count(F.lit(1)).alias("_copies"))
+              .where(F.col("_copies") > 1))
+    r, g = readings.alias("r"), groups.alias("g")
+    same = None
+    for k in DUPLICATE_KEYS:
+        term = F.col(f"r.{k}").eqNullSafe(F.col(f"g.{k}"))
+        same = term if same is None else same & term
+    return (r.join(g, same, "inner").where(F.col("r.readingID") != F.col("g.kept_readingID"))
+            .select(F.col("r.readingID").alias("readingID"), F.col("g.kept_readingID").alias("kept_readingID")))
 
 
 def dedup_readings(readings: DataFrame) -> DataFrame:

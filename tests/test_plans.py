@@ -35,8 +35,8 @@ def test_no_python_and_no_cartesian(spark, data_root, fn):
 
 def test_network_filter_reaches_the_scan(spark, data_root):
     df = M.legacy_readings(read_table(spark, f"{data_root}/sf0.001", "message_log"))
-    plan = plan_text(df)
-    assert "PushedFilters: [IsNotNull(networkID), EqualTo(networkID,71042)]" in plan
+    pushed = [line for line in plan_text(df).splitlines() if line.startswith("PushedFilters:")]
+    assert pushed and all("EqualTo(networkID,71042)" in line for line in pushed)
 
 
 def test_projection_prunes_columns(spark, data_root):
