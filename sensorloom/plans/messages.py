@@ -197,6 +197,19 @@ def sensor_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.join(renamed, "sensorID", "left_semi")
 
 
+def sensor_network_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each network a moving sensor has reported on, with first and last message there.
+
+    The store keeps a sensor's first network, so sensors listed here carry a
+    stale network in the store.  Aggregates only: a busy sensor adds no skew.
+    """
+    spans = (_log(spark, data_dir).groupBy("sensorID", "networkID")
+             .agg(F.min("messageDate").alias("first_seen"), F.max("messageDate").alias("last_seen"),
+                  F.count_distinct("dataMessageGUID").alias("messages")))
+    moved = spans.groupBy("sensorID").count().where(F.col("count") > 1).select("sensorID")
+    return spans.join(moved, "sensorID", "left_semi")
+
+
 def safe_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Output names of catalog sensors: letters and digits only."""
     return read_table(spark, data_dir, "sensor_catalog").select("SensorID", C.safe_name("SensorName").alias("safe"))

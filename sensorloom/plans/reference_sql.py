@@ -492,8 +492,17 @@ FROM (SELECT *, coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false)
 GROUP BY 1
 """
 
+SENSOR_NETWORK_MOVES = """
+SELECT sensorID, networkID, min(messageDate) AS first_seen, max(messageDate) AS last_seen,
+       count(DISTINCT dataMessageGUID) AS messages
+FROM message_log
+WHERE sensorID IN (SELECT sensorID FROM message_log GROUP BY sensorID HAVING count(DISTINCT networkID) > 1)
+GROUP BY sensorID, networkID
+"""
+
 REFERENCE_SQL = {
     "sensor_renames": SENSOR_RENAMES,
+    "sensor_network_moves": SENSOR_NETWORK_MOVES,
     "quarantine_report": QUARANTINE_REPORT,
     "backfill_from_table": BACKFILL_FROM_TABLE,
     "backfill_unrepaired": BACKFILL_UNREPAIRED,
