@@ -61,6 +61,26 @@ def test_export_per_sensor_round_trip(spark, scratch):
     assert back.count() == 3 and back.where("sensorID = 600000").count() == 2
 
 
+def test_ingest_quarantines_malformed_bodies(spark, data_root, scratch):
+    import datetime as dt
+
+    from sensorloom.operators import envelopes as E
+    from sensorloom.plans import loads
+
+    # Made-up pushes for the test: one good message, one truncated body, one without messages.
+    good = ('{"gatewayMessage": {"gatewayID": "1"}, "sensorMessages": [{"sensorName": "Lobby - 1", '
+            '"networkID": "71042", "dataMessageGUID": "g1", "messageDate": "2024-02-01 00:00:00", '
+            '"rawData": "1%2c2", "dataType": "A|B", "dataValue": "1|2", "plotValues": "1|2", '
+            '"plotLabels": "X|Y", "pendingChange": "True", "unknownKey": "ignored"}]}')
+    rows = [(1, dt.datetime(2024, 2, 1, 1), good), (2, dt.datetime(2024, 2, 1, 2), '{"gatewayMessage": {"gat'),
+            (3, dt.datetime(2024, 2, 1, 3), '{"gatewayMessage": {}, "sensorMessages": []}')]
+    env = spark.createDataFrame(rows, S.ENVELOPES)
+    assert [r["push_id"] for r in E.quarantine(E.parse_envelopes(env)).collect()] == [2]
+    out = loads.ingest_frame(spark, f"{data_root}/sf0.001", env, "test_quarantine")
+    got = sorted((r["position"], r["rawData"], r["plotLabel"], r["pendingChange"]) for r in out.collect())
+    assert got == [(0, "1", "X", True), (1, "2", "Y", True)]
+
+
 def test_archive_keeps_bodies_byte_for_byte(spark, scratch):
     # Made-up push bodies for the test, one truncated on purpose.
     bodies = [(1, "2024-02-01 10:00:00", '{"gatewayMessage": {"gatewayID": "1"}, "sensorMessages": []}'),
