@@ -101,9 +101,10 @@ class Store:
 
     def _write(self, table: str, df: DataFrame, mode: str, spread: bool = True) -> None:
         if table in PARTITIONED and spread:
-            # Contiguous (day, id) ranges: each task writes a few day folders,
-            # and a day holding much of the data still spreads over many tasks.
-            df = df.repartitionByRange(F.col("message_day"), F.col("readingID"))
+            # Rebalance by day: adaptive execution gathers each day's rows into
+            # few tasks (few files per day folder), splits a day holding much of
+            # the data across many tasks, and needs no sampling pass.
+            df = df.hint("rebalance", "message_day")
             writer = df.write.mode(mode).partitionBy("message_day")
         elif table in PARTITIONED:
             writer = df.write.mode(mode).partitionBy("message_day")
