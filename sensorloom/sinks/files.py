@@ -62,11 +62,11 @@ def export_per_sensor(long: DataFrame, path: str, sensor: str = "sensorID", time
                       mode: str = "append") -> None:
     """Write each sensor's rows to its own folder, rows ordered by time within each file.
 
-    Range partitioning on (sensor, time) keeps a sensor's rows in few files
-    while a sensor holding much of the data is still split over many tasks.
+    A rebalance on the sensor keeps a sensor's rows in few files, while
+    adaptive execution splits a sensor holding much of the data over many
+    tasks; the sort within each task orders every file by time.
     """
-    ordered = (long.repartitionByRange(F.col(sensor), F.col(time))
-               .sortWithinPartitions(F.col(sensor), F.col(time)))
+    ordered = long.hint("rebalance", sensor).sortWithinPartitions(F.col(sensor), F.col(time))
     write_csv(ordered, path, mode, partition_by=[sensor])
 
 
@@ -76,7 +76,7 @@ def export_partitions(df: DataFrame, path: str, partition: str) -> None:
     Other partitions already at ``path`` are kept, so repeated exports add to
     the output.
     """
-    (df.repartitionByRange(F.col(partition)).write.mode("overwrite")
+    (df.hint("rebalance", partition).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").options(**CSV_OPTIONS)
      .partitionBy(partition).csv(path))
 

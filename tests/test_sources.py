@@ -56,6 +56,12 @@ def test_export_per_sensor_round_trip(spark, scratch):
     K.export_per_sensor(df, f"{scratch}/per_sensor")
     folders = sorted(f for f in os.listdir(f"{scratch}/per_sensor") if f.startswith("sensorID="))
     assert folders == ["sensorID=600000", "sensorID=600001"]
+    for folder in folders:
+        for name in os.listdir(f"{scratch}/per_sensor/{folder}"):
+            if name.endswith(".csv"):
+                with open(f"{scratch}/per_sensor/{folder}/{name}", encoding="utf-8") as part:
+                    times = [line.rstrip("\n").split(",")[2] for line in part.readlines()[1:]]
+                assert times == sorted(times)
     schema = S.struct(("guid", S.S), ("position", S.I), ("messageDate", S.TS), ("sensorID", S.L))
     back = SRC.read_csv(spark, f"{scratch}/per_sensor", schema, basePath=f"{scratch}/per_sensor")
     assert back.count() == 3 and back.where("sensorID = 600000").count() == 2
