@@ -1,14 +1,15 @@
 """The corpus pipeline: from raw documents to training text, one stage after another.
 
 Every stage takes ``(spark, docs, data_dir)`` and works on all rows that the
-stage before it kept.  The stages return the columns of ``documents``.
+stage before it kept.  All but the last return the columns of ``documents``; the
+last one returns the piece ids of every text.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorloom.llm import decontamination, line_frequency, near_duplicates, quality
+from sensorloom.llm import decontamination, line_frequency, near_duplicates, pieces, quality
 from sensorloom.llm.corpus import read, stage
 
 
@@ -32,11 +33,17 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -
     return decontamination.drop_contaminated(docs, read(spark, data_dir, "benchmark"))
 
 
+def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Every text as piece ids, ready for training; decoding restores it."""
+    return pieces.encode_documents(docs, pieces.load(pieces.default_model()))
+
+
 STAGES = [
     ("quality rules", reject_low_quality),
     ("line dedup", clean_lines),
     ("near duplicates", drop_near_duplicates),
     ("decontamination", drop_benchmark_copies),
+    ("piece ids", encode_pieces),
 ]
 
 
