@@ -14,6 +14,10 @@ from sensorloom.plans.tables import read_table
 from sensorloom.session import run_folder
 
 
+#: Texts reach a Python worker in batches of about so many bytes, however long they are.
+BATCH_BYTES = 8 << 20
+
+
 @functools.cache
 def _package_archive() -> str:
     """The package as a zip file that Spark can send to its workers."""
@@ -27,9 +31,15 @@ def _ship(context: object) -> None:
     context.addPyFile(_package_archive())
 
 
-def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the corpus; also makes this package importable in Spark's Python workers."""
+def prepare(spark: SparkSession) -> None:
+    """Make this package importable in Spark's Python workers and bound the bytes they get at once."""
     _ship(spark.sparkContext)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
+def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of the corpus, in a session that is prepared for the operators."""
+    prepare(spark)
     return read_table(spark, data_dir, name)
 
 

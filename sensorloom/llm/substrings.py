@@ -108,7 +108,7 @@ def _pack(hashes: np.ndarray, ranges: int, kind: type) -> Iterator[tuple[int, by
     ordered = np.unique(hashes)
     owner = _ranges(ordered, ranges)
     cuts = np.flatnonzero(np.diff(owner, prepend=-1))
-    for a, b in zip(cuts, [*cuts[1:], len(ordered)], strict=True):
+    for a, b in zip(cuts, np.append(cuts, len(ordered))[1:], strict=True):
         yield int(owner[a]), ordered[a:b].astype(kind).tobytes()
 
 
