@@ -141,13 +141,16 @@ def detect(words: bytes) -> list[tuple[str, int, int, float]]:
 
     ``words`` are lower-case words with one space around each.
     """
-    kept: list[tuple[str, int, int, float]] = []
-    present = set(KEYWORDS.findall(words))
-    for rule in rules() if present else []:
-        if rule.keyword in words:
-            for m in rule.pattern.finditer(words):
-                if not any(a <= m.start() and m.end() <= b for _, a, b, _ in kept):
-                    kept.append((rule.label, m.start(), m.end(), rule.score))
+    if not KEYWORDS.search(words):
+        return []
+    found = [(m.start(), -m.end(), -rule.score, rank, rule.label) for rank, rule in enumerate(rules())
+             if rule.keyword in words for m in rule.pattern.finditer(words)]
+    kept, reach = [], {}
+    for start, end, score, _, label in sorted(found):
+        # Matches before this one start no later, so one that reaches as far contains it.
+        if not any(far >= -end and better <= score for better, far in reach.items()):
+            kept.append((label, start, -end, -score))
+        reach[score] = max(reach.get(score, 0), -end)
     return kept
 
 
