@@ -13,7 +13,7 @@ from sensorloom.operators import messages as M
 from sensorloom.operators import reports as R
 from sensorloom.plans.tables import read_table
 from sensorloom.session import run_folder
-from sensorloom.sinks.files import export_partitions, export_per_sensor as write_per_sensor
+from sensorloom.sinks.files import CSV_OPTIONS, export_partitions, export_per_sensor as write_per_sensor
 from sensorloom.sources.files import read_csv
 
 
@@ -165,8 +165,8 @@ def export_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_pivot_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's pivot written to its own partition, adding to what is there.
 
-    The main-network sensors are exported first and the other networks'
-    sensors second; the second export replaces only its own sensors'
+    Sensors seen on the main network are exported first and all others
+    second; the second export replaces only its own sensors'
     partitions.  Returns the pivot read back from all partitions.
     """
     root = run_folder(spark, "export_pivot_per_sensor")
@@ -177,10 +177,13 @@ def export_pivot_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     cells.write.mode("overwrite").parquet(f"{root}/cells")
     cells = spark.read.parquet(f"{root}/cells")
     keys = report_keys(cells)
-    for main in (True, False):
-        part = cells.where(F.col("main") == main).drop("main")
+    # A sensor that changed network belongs whole to one export, or the second would replace the first.
+    on_main = cells.where("main").select("sensorID").distinct()
+    cells = cells.drop("main")
+    for side in ("left_semi", "left_anti"):
+        part = cells.join(on_main, "sensorID", side).select(cells.columns)
         export_partitions(R.wide_report(part, keys), f"{root}/pivot", "sensorID")
-    return spark.read.options(header="true").csv(f"{root}/pivot")
+    return spark.read.options(**CSV_OPTIONS).csv(f"{root}/pivot")
 
 
 def sensor_renames(spark: SparkSession, data_dir: str) -> DataFrame:

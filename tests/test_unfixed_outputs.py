@@ -50,11 +50,12 @@ def test_approx_quantiles_within_one_percent_of_rank(spark, odd_dir):
 
 
 def test_pivot_export_round_trip(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.001")
+    data_dir = os.path.join(data_root, "odd")
     wide = messages.export_pivot_per_sensor(spark, data_dir)
     log = read_table(spark, data_dir, "message_log").where("sensorName IS NOT NULL AND rawData IS NOT NULL")
-    expected = log.select("sensorID", "messageDate").distinct().count()
+    expected = log.select("sensorID", "sensorName", "messageDate").distinct().count()
     assert wide.count() == expected
+    assert not any(r[c] == "\\N" for r in wide.limit(200).collect() for c in wide.columns)
     assert all(c == "sensorID" or c.isalnum() for c in wide.columns)
 
 
