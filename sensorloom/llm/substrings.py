@@ -103,13 +103,26 @@ def _ranges(ordered: np.ndarray, ranges: int) -> np.ndarray:
     return ((ordered >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
 
 
+def _squeeze(hashes: np.ndarray) -> bytes:
+    """The steps from one hash to the next, byte by byte: the high bytes of ordered hashes are
+    nearly all zero then, so that Spark's compression of the shuffle removes them."""
+    steps = np.diff(hashes, prepend=hashes.dtype.type(0))
+    return np.ascontiguousarray(steps.view(np.uint8).reshape(len(steps), -1).T).tobytes()
+
+
+def _unsqueeze(packed: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(packed, np.uint8).reshape(width, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(kind).ravel(), dtype=kind)
+
+
 def _pack(hashes: np.ndarray, ranges: int, kind: type) -> Iterator[tuple[int, bytes]]:
     """The distinct hashes by range, each shortened to ``kind``."""
     ordered = np.unique(hashes)
     owner = _ranges(ordered, ranges)
     cuts = np.flatnonzero(np.diff(owner, prepend=-1))
     for a, b in zip(cuts, np.append(cuts, len(ordered))[1:], strict=True):
-        yield int(owner[a]), ordered[a:b].astype(kind).tobytes()
+        yield int(owner[a]), _squeeze(ordered[a:b].astype(kind))
 
 
 def _repeated(hashes: np.ndarray, ranges: int, shared: list[dict] | None) -> np.ndarray:
@@ -128,7 +141,7 @@ def _find_shared(kind: type):
     """For all packed hashes of one range: the bits of those that several blocks have."""
 
     def compare(table: pa.Table) -> pa.Table:
-        own = [np.frombuffer(x.as_py(), kind) for x in table.column("hashes")]
+        own = [_unsqueeze(x.as_py(), kind) for x in table.column("hashes")]
         twice = T.repeated(np.concatenate(own))
         rows = []
         for k, hashes in enumerate(own):
