@@ -61,12 +61,16 @@ def _lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def lay_out(docs: DataFrame) -> DataFrame:
-    """The corpus in blocks, stored by the task that wrote them, so that joins on ``part`` leave the text in place."""
+    """The corpus in blocks, stored by the task that wrote them, so that joins on ``part`` leave the text in place.
+
+    Spark shuffles a stored table anew if it has fewer buckets than a shuffle has partitions.
+    """
     spark = docs.sparkSession
     name = f"corpus_blocks_{uuid.uuid4().hex}"
     blocks = docs.select("doc_id", "text").mapInArrow(_lay_out, BLOCKS)
     (blocks.write.option("path", f"{run_folder(spark, 'substrings')}/blocks").option("compression", "zstd")
-     .bucketBy(max(1, docs.rdd.getNumPartitions()), "part").saveAsTable(name))
+     .bucketBy(max(docs.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions"))), "part")
+     .saveAsTable(name))
     return spark.table(name)
 
 
