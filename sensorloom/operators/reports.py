@@ -81,16 +81,18 @@ def wide_report(cells: DataFrame, keys: Sequence[tuple[str, str]],
 
     ``keys`` are the (data type, plot label) pairs to lay out.  Each column is
     one conditional aggregate over the index group, as a pivot is; a cell is
-    unique per group and pair, so ``max`` just picks it.  Names that collide
-    after cleaning are rejected.
+    unique per group and pair, so ``max`` just picks it.  A name that is taken
+    after cleaning gets the next free number, as ``PM25rawData2``.
     """
     columns, seen = [], set()
     for dt, pl in keys:
         for v in values:
-            name = "".join(ch for ch in f"{dt}{pl}{v}" if ch.isalnum())
-            if name in seen:
-                raise ValueError(f"pivot columns collide after cleaning: {name}")
-            seen.add(name)
-            hit = (F.col("dataType") == dt) & (F.col("plotLabel") == pl)
+            plain = name = "".join(ch for ch in f"{dt or ''}{pl or ''}{v}" if ch.isalnum())
+            number = 1
+            while name.lower() in seen:
+                number += 1
+                name = f"{plain}{number}"
+            seen.add(name.lower())
+            hit = F.col("dataType").eqNullSafe(dt) & F.col("plotLabel").eqNullSafe(pl)
             columns.append(F.max(F.when(hit, F.col(f"{v}_sum"))).alias(name))
     return cells.groupBy(*index).agg(*columns)

@@ -118,12 +118,10 @@ def report_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.withColumnRenamed("plotLabels", "plotLabel")
 
 
-def report_keys(cells: DataFrame, max_keys: int = 1000) -> list[tuple[str, str]]:
-    """The (data type, plot label) pairs present; a bounded set taken from an aggregate."""
-    pairs = cells.select("dataType", "plotLabel").distinct().limit(max_keys + 1).collect()
-    if len(pairs) > max_keys:
-        raise ValueError(f"more than {max_keys} pivot key pairs")
-    return sorted((r["dataType"], r["plotLabel"]) for r in pairs)
+def report_keys(cells: DataFrame) -> list[tuple[str | None, str | None]]:
+    """The (data type, plot label) pairs present: the vocabulary of the sensors, not their readings."""
+    pairs = cells.select("dataType", "plotLabel").distinct().collect()
+    return sorted(((r["dataType"], r["plotLabel"]) for r in pairs), key=lambda pair: [(x is not None, x or "") for x in pair])
 
 
 def sensor_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorloom import schemas as S
+from sensorloom.sources.files import read_written
 
 DIMENSIONS = ["networks", "applications", "sensors", "data_types", "plot_labels"]
 STATUS_TABLES = ["signal_status", "battery_status", "pending_changes", "sensor_voltage"]
@@ -84,13 +85,8 @@ class Store:
     def read(self, table: str) -> DataFrame:
         """The table with its declared schema; a table not written yet reads as empty."""
         schema = TABLE_SCHEMAS[table]
-        reader = self.spark.read.schema(schema)
-        if table in PARTITIONED:
-            reader = reader.option("basePath", self.path(table))
-        try:
-            return reader.parquet(self.path(table)).select(*schema.fieldNames())
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        options = {"basePath": self.path(table)} if table in PARTITIONED else {}
+        return read_written(self.spark, self.path(table), schema, **options).select(*schema.fieldNames())
 
     def append(self, table: str, df: DataFrame) -> None:
         self._write(table, df.select(*TABLE_SCHEMAS[table].fieldNames()), "append")
@@ -115,6 +111,8 @@ class Store:
     def _exists(self, table: str) -> bool:
         try:
             self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
         return True

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,3 +83,16 @@ def read_series_csv(spark: SparkSession, files: Mapping[str, str], time_column:
 def read_batches(spark: SparkSession, pattern: str, schema: T.StructType) -> DataFrame:
     """Every batch folder matching a glob pattern, read as one multi-path scan."""
     return spark.read.schema(schema).parquet(pattern)
+
+
+def read_written(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
+    """A Parquet folder that a job writes to; empty as long as the folder does not exist.
+
+    Any other trouble with the folder is an error, so that an unreadable table never counts as empty.
+    """
+    try:
+        return spark.read.schema(schema).options(**options).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sensorloom.operators import messages as M
+from sensorloom.operators import reports as R
 from sensorloom.plans import history, loads, messages, pushes, readout, weather
 from sensorloom.plans.tables import read_table
 
@@ -44,6 +45,24 @@ def test_projection_prunes_columns(spark, data_root):
     assert "ReadSchema: struct<log_id:bigint,pendingChange:string>" in plan
 
 
+def test_ordered_jobs_return_rows_in_order(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    sensors = [r.sensorID for r in messages.sort_by_sensor(spark, data_dir).select("sensorID").collect()]
+    times = [r[0] for r in history.sort_by_time(spark, data_dir).select("messageDate").collect() if r[0] is not None]
+    newest = [r[0] for r in readout.readings_newest_first(spark, data_dir).select("messageDate").collect() if r[0]]
+    assert len(sensors) > 1 and sensors == sorted(sensors)
+    assert len(times) > 1 and times == sorted(times)
+    assert len(newest) > 1 and newest == sorted(newest, reverse=True)
+
+
+def test_pivot_columns_that_clean_to_one_name_are_numbered(spark):
+    cells = spark.createDataFrame(
+        [(1, "s", "d", "PM2.5", "", 1.0), (1, "s", "d", "PM25", "", 2.0), (1, "s", "d", None, "PM25", 3.0)],
+        "sensorID long, sensorName string, messageDate string, dataType string, plotLabel string, rawData_sum double")
+    row = R.wide_report(cells, messages.report_keys(cells), values=["rawData"]).first()
+    assert sorted(row[3:]) == [1.0, 2.0, 3.0] and {"PM25rawData", "PM25rawData2", "PM25rawData3"} <= set(row.asDict())
+
+
 def test_preview_is_a_top_n(spark, data_root):
     plan = plan_text(readout.preview_readings(spark, f"{data_root}/sf0.001"))
     assert "TakeOrderedAndProject" in plan

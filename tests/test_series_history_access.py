@@ -8,6 +8,7 @@ from sensorloom import schemas as S
 from sensorloom.operators import access as AC
 from sensorloom.operators import history as H
 from sensorloom.operators import timeseries as TS
+from sensorloom.plans import access
 
 
 def t(h, m=0):
@@ -70,3 +71,11 @@ def test_denied_counts_are_additive(spark):
     whole = {r["ipAddress"]: r["attempts"] for r in
              AC.denied_attempts(_events(spark, ["10.0.0.2", "10.0.0.3", "10.0.0.2"]), allow).collect()}
     assert merged == whole == {"10.0.0.2": 2, "10.0.0.3": 1}
+
+
+def test_denied_counts_add_to_earlier_ones(spark, data_root, scratch):
+    data_dir = f"{data_root}/sf0.001"
+    once = access.count_denied_attempts(spark, data_dir)
+    once.write.parquet(f"{scratch}/counts")
+    twice = {r.ipAddress: r.attempts for r in access.count_denied_attempts(spark, data_dir, f"{scratch}/counts").collect()}
+    assert twice and twice == {r.ipAddress: 2 * r.attempts for r in once.collect()}
