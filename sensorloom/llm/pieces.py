@@ -18,15 +18,18 @@ from __future__ import annotations
 
 import functools
 import heapq
+import itertools
 import os
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorloom.llm import text as T
 from sensorloom.llm.corpus import read
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -64,6 +67,8 @@ class Segmenter:
         self.dropout, self.seed = dropout, seed
         self.skipped = _draws(dropout, seed)
         self.word = functools.lru_cache(REMEMBERED_WORDS)(self.merge)
+        length = np.array([len(x) for x in spelled], np.int64)
+        self.spelling = np.frombuffer(b"".join(spelled), np.uint8), np.cumsum(length) - length, length
 
     def __reduce__(self):
         return Segmenter, (self.ranks, self.ids, self.spelled, self.byte_ids, self.dropout, self.seed)
@@ -164,6 +169,56 @@ def load(model_file: str, dropout: float = DROPOUT, seed: int = SEED) -> Segment
     return Segmenter(ranks, ids, spelled, byte_ids, dropout, seed)
 
 
+def word_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(starts, ends, first) of each row's words, as ``WORDS`` finds them."""
+    begins = np.ones(len(data), bool)
+    line, space = data == ord("\n"), data == ord(" ")
+    begins[1:] = line[1:] | line[:-1] | (space[1:] & ~space[:-1])
+    begins[bounds[:-1][np.diff(bounds) > 0]] = True
+    starts = np.flatnonzero(begins)
+    return starts, np.append(starts[1:], len(data)), np.searchsorted(starts, bounds)
+
+
+def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs ``values[start:start + size]``, one after another."""
+    before = np.cumsum(sizes) - sizes
+    return values[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))]
+
+
+def encode_block(own: Segmenter, data: np.ndarray, bounds: np.ndarray, variants: np.ndarray) -> tuple[
+        np.ndarray, np.ndarray, np.ndarray]:
+    """(ids, first, restored) of texts that have a space before them.
+
+    Each distinct word of the block is merged once and its ids are copied to all
+    its places.  Words are told apart by 64-bit hashes; a text in which two of them
+    collide does not decode to itself, and is encoded again word by word.
+    """
+    raw, (starts, ends, first) = data.tobytes(), word_bounds(data, bounds)
+    hashes = T.span_hashes(T.prefix_hashes(data), starts, ends)
+    of_word = np.repeat(variants, np.diff(first))
+    _, once, place = np.unique(T.mix(hashes + of_word.astype(np.uint64)), return_index=True, return_inverse=True)
+    merged = [own.word(raw[i:j].decode(), v)
+              for i, j, v in zip(starts[once].tolist(), ends[once].tolist(), of_word[once].tolist(), strict=True)]
+    sizes = np.fromiter(map(len, merged), np.int64, len(merged))
+    flat = np.fromiter(itertools.chain.from_iterable(merged), np.int32, int(sizes.sum()))
+    ids = gather(flat, (np.cumsum(sizes) - sizes)[place], sizes[place])
+    first = np.concatenate([[0], np.cumsum(sizes[place])])[first]
+
+    spelled, begin, length = own.spelling
+    decoded = gather(spelled, begin[ids], length[ids]).tobytes()
+    at = np.concatenate([[0], np.cumsum(length[ids])])[first].tolist()
+    rows = bounds.tolist()
+    restored = np.array([decoded[at[i]:at[i + 1]] == raw[rows[i]:rows[i + 1]] for i in range(len(variants))], bool)
+    if not restored.all():
+        parts = np.split(ids, first[1:-1])
+        for i in np.flatnonzero(~restored):
+            text = raw[rows[i] + 1:rows[i + 1]].decode()
+            parts[i] = np.array(own.encode(text, int(variants[i])), np.int32)
+            restored[i] = own.decode(parts[i].tolist()) == text
+        ids, first = np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
+    return ids, first, restored
+
+
 def encode_documents(docs: DataFrame, segmenter: Segmenter) -> DataFrame:
     """(doc_id, variant, n_pieces, n_bytes, piece_ids, restored) of every document.
 
@@ -174,19 +229,17 @@ def encode_documents(docs: DataFrame, segmenter: Segmenter) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch in batches:
-            for lo in range(0, len(batch), 500):
-                part = batch.slice(lo, 500)
-                ids, sizes, restored = [], [], []
-                for text, variant in zip(part.column("text"), part.column("variant").to_pylist(), strict=True):
-                    text = text.as_py()
-                    found = None if text is None else own.encode(text, variant)
-                    restored.append(text is None or own.decode(found) == text)
-                    sizes.append(0 if text is None else len(text.encode()))
-                    ids.append(found)
+            text = batch.column("text")
+            spaced = pc.if_else(pc.equal(text, ""), "", pc.binary_join_element_wise(" ", text, ""))
+            for lo, hi, data, bounds in T.blocks(spaced):
+                part = batch.slice(lo, hi - lo)
+                ids, first, restored = encode_block(own, data, bounds, part.column("variant").to_numpy())
+                size = np.diff(bounds)
+                lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids, pa.int32()),
+                                                 mask=pc.is_null(part.column("text")))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("variant"),
-                     pa.array([len(x or ()) for x in ids], pa.int64()), pa.array(sizes, pa.int64()),
-                     pa.array(ids, pa.list_(pa.int32())), pa.array(restored, pa.bool_())],
+                    [part.column("doc_id"), part.column("variant"), pa.array(np.diff(first), pa.int64()),
+                     pa.array(size - (size > 0), pa.int64()), lists, pa.array(restored)],
                     ["doc_id", "variant", "n_pieces", "n_bytes", "piece_ids", "restored"])
 
     variant = F.pmod(F.xxhash64(F.lit(segmenter.seed), "doc_id"), F.lit(VARIANTS)).cast("int").alias("variant")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from sensorloom.llm import (
@@ -122,6 +123,20 @@ def test_pieces_decode_whatever_is_skipped(docs):
     assert all(r.restored for r in pieces.encode_documents(docs, varied).collect())
 
 
+def test_pieces_of_a_block_equal_those_of_each_text(monkeypatch):
+    own = pieces.load(pieces.default_model(), dropout=0.3)
+    texts = ["a  b\n\n c ", "", "\n", " ", "the engine, the engine", "漢字 🙂 \r\n▁the", words(6, 300), "x" * 200]
+    spaced = [(" " + t if t else "").encode() for t in texts]
+    bounds, variants = np.cumsum([0, *map(len, spaced)]), np.arange(len(texts)) % 4
+    data = np.frombuffer(b"".join(spaced), np.uint8)
+    expected = [own.encode(t, v) for t, v in zip(texts, variants.tolist(), strict=True)]
+    for collide in (False, True):
+        if collide:
+            monkeypatch.setattr(pieces.T, "span_hashes", lambda sums, starts, ends: np.zeros(len(starts), np.uint64))
+        ids, first, restored = pieces.encode_block(own, data, bounds, variants)
+        assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == expected and restored.all()
+
+
 def test_shards_match_the_mixture(spark, empty):
     corpus.prepare(spark)
     rows = spark.range(1003).selectExpr("id as doc_id", "if(id % 3 = 0, 'hot', if(id % 50 = 1, null, 'rest')) as source")
