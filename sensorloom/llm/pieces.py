@@ -18,9 +18,9 @@ from __future__ import annotations
 
 import functools
 import heapq
-import itertools
 import os
 import re
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,9 +42,11 @@ VARIANTS = 4
 REMEMBERED_WORDS = 400_000
 #: Characters from which a word's agenda is a heap.
 LONG_WORD = 64
+#: Words of up to so many characters are merged together.
+WIDTHS = (4, 8, 12, 20, LONG_WORD)
 
 _SPACE = "▁"
-_NEVER = 1 << 62
+_NEVER = (1 << 31) - 1
 #: No piece reaches over a line break or from a letter to a space, so words can be merged one by one.
 WORDS = re.compile(r"\n| +[^ \n]*|[^ \n]+")
 
@@ -69,6 +71,14 @@ class Segmenter:
         self.word = functools.lru_cache(REMEMBERED_WORDS)(self.merge)
         length = np.array([len(x) for x in spelled], np.int64)
         self.spelling = np.frombuffer(b"".join(spelled), np.uint8), np.cumsum(length) - length, length
+        self.draws = np.frombuffer(self.skipped, bool)
+        self.characters = np.full(sys.maxunicode + 1, -1, np.int64)
+        for piece, i in ids.items():
+            if len(piece) == 1:
+                self.characters[ord(piece)] = i
+        pairs = sorted((ids[p[:k]] << 32 | ids[p[k:]], rank, ids[p]) for p, rank in ranks.items()
+                       for k in range(1, len(p)) if p[:k] in ids and p[k:] in ids)
+        self.pairs = np.array(pairs or [(-1, _NEVER, 0)], np.int64).T.copy()
 
     def __reduce__(self):
         return Segmenter, (self.ranks, self.ids, self.spelled, self.byte_ids, self.dropout, self.seed)
@@ -134,6 +144,78 @@ class Segmenter:
             at = ends[at]
         return parts
 
+    def propose(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(rank, id) of the pieces that two neighbours would merge into."""
+        keys, rank, merged = self.pairs
+        wanted = left << 32 | right
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        return np.where(keys[at] == wanted, rank[at], _NEVER), merged[at]
+
+    def merge_together(self, parts: np.ndarray, length: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, sizes) of words given as rows of character ids, of which the first ``length`` count.
+
+        Every step takes the best merge from each word's agenda, as ``merge_short`` does for one word.
+        """
+        n, width = parts.shape
+        column = np.arange(width)
+        alive = column < length[:, None]
+        after, before = np.tile(column + 1, (n, 1)), np.tile(column - 1, (n, 1))
+        agenda, merged = np.full((n, width), _NEVER), np.zeros((n, width), np.int64)
+        pair = alive[:, 1:]
+        agenda[:, :-1][pair], merged[:, :-1][pair] = self.propose(parts[:, :-1][pair], parts[:, 1:][pair])
+        row = np.arange(n)
+        while len(row):
+            i = agenda[row].argmin(axis=1)
+            best = agenda[row, i]
+            open_ = best < _NEVER
+            row, i, best = row[open_], i[open_], best[open_]
+            j = after[row, i]
+            skip = self.draws[key[row] + best + (j - i) * 7_919 & 0xFFFF]
+            agenda[row[skip], i[skip]] = _NEVER
+            r, i, j = row[~skip], i[~skip], j[~skip]
+            k = after[r, j]
+            parts[r, i], after[r, i], alive[r, j] = merged[r, i], k, False
+            agenda[r, i] = agenda[r, j] = _NEVER
+            some = k < length[r]
+            x, a, b = r[some], i[some], k[some]
+            before[x, b] = a
+            agenda[x, a], merged[x, a] = self.propose(parts[x, a], parts[x, b])
+            some = i > 0
+            x, b = r[some], i[some]
+            a = before[x, b]
+            agenda[x, a], merged[x, a] = self.propose(parts[x, a], parts[x, b])
+        return parts[alive], alive.sum(axis=1)
+
+    def merge_all(self, spelled: np.ndarray, size: np.ndarray, variants: np.ndarray) -> tuple[
+            np.ndarray, np.ndarray, np.ndarray]:
+        """(ids, starts, sizes) of many words, given by their bytes one after another.
+
+        Very long words and those with characters outside the vocabulary are merged one by one.
+        """
+        codes = np.frombuffer(spelled.tobytes().decode().encode("utf-32-le"), np.uint32).astype(np.int64)
+        length = T.row_sums((spelled & 0xC0) != 0x80, np.concatenate([[0], np.cumsum(size)]))
+        begin = np.cumsum(length) - length
+        parts = self.characters[codes]
+        plain = T.row_sums(parts < 0, np.append(begin, len(codes))) == 0
+        key = variants * 40_503 + length * 9_973 + codes[begin] * 613 + codes[begin + length - 1] * 31
+        starts, sizes = np.zeros(len(size), np.int64), np.zeros(len(size), np.int64)
+        found, total, low = [np.zeros(0, np.int64)], 0, 0
+        for width in WIDTHS:
+            own = np.flatnonzero(plain & (length > low) & (length <= width))
+            rows = np.zeros((len(own), width), np.int64)
+            rows[np.arange(width) < length[own, None]] = gather(parts, begin[own], length[own])
+            ids, sizes[own] = self.merge_together(rows, length[own], key[own])
+            starts[own] = total + np.cumsum(sizes[own]) - sizes[own]
+            found.append(ids)
+            total, low = total + len(ids), width
+        for w in np.flatnonzero(~plain | (length > LONG_WORD)).tolist():
+            word = codes[begin[w]:begin[w] + length[w]].astype(np.uint32).tobytes().decode("utf-32-le")
+            ids = self.word(word, int(variants[w]))
+            starts[w], sizes[w] = total, len(ids)
+            found.append(np.array(ids, np.int64))
+            total += len(ids)
+        return np.concatenate(found), starts, sizes
+
     def encode(self, text: str, variant: int = 0) -> list[int]:
         """The ids of a text; a space is put before it, as the vocabulary expects of a first word."""
         ids: list[int] = []
@@ -176,7 +258,7 @@ def word_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     begins[1:] = line[1:] | line[:-1] | (space[1:] & ~space[:-1])
     begins[bounds[:-1][np.diff(bounds) > 0]] = True
     starts = np.flatnonzero(begins)
-    return starts, np.append(starts[1:], len(data)), np.searchsorted(starts, bounds)
+    return starts, np.append(starts, len(data))[1:], np.searchsorted(starts, bounds)
 
 
 def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -197,11 +279,8 @@ def encode_block(own: Segmenter, data: np.ndarray, bounds: np.ndarray, variants:
     hashes = T.span_hashes(T.prefix_hashes(data), starts, ends)
     of_word = np.repeat(variants, np.diff(first))
     _, once, place = np.unique(T.mix(hashes + of_word.astype(np.uint64)), return_index=True, return_inverse=True)
-    merged = [own.word(raw[i:j].decode(), v)
-              for i, j, v in zip(starts[once].tolist(), ends[once].tolist(), of_word[once].tolist(), strict=True)]
-    sizes = np.fromiter(map(len, merged), np.int64, len(merged))
-    flat = np.fromiter(itertools.chain.from_iterable(merged), np.int32, int(sizes.sum()))
-    ids = gather(flat, (np.cumsum(sizes) - sizes)[place], sizes[place])
+    pool, at, sizes = own.merge_all(gather(data, starts[once], (ends - starts)[once]), (ends - starts)[once], of_word[once])
+    ids = gather(pool, at[place], sizes[place])
     first = np.concatenate([[0], np.cumsum(sizes[place])])[first]
 
     spelled, begin, length = own.spelling
@@ -213,7 +292,7 @@ def encode_block(own: Segmenter, data: np.ndarray, bounds: np.ndarray, variants:
         parts = np.split(ids, first[1:-1])
         for i in np.flatnonzero(~restored):
             text = raw[rows[i] + 1:rows[i + 1]].decode()
-            parts[i] = np.array(own.encode(text, int(variants[i])), np.int32)
+            parts[i] = np.array(own.encode(text, int(variants[i])), np.int64)
             restored[i] = own.decode(parts[i].tolist()) == text
         ids, first = np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
     return ids, first, restored
