@@ -72,7 +72,8 @@ def late_pushes(envelopes: DataFrame, min_lag_seconds: int = 3600) -> DataFrame:
 
 def gateway_daily_traffic(messages: DataFrame, gateways: DataFrame) -> DataFrame:
     """Messages, distinct sensors and mean signal per gateway and day, with the gateway name."""
-    once = first_per_key(messages, "dataMessageGUID", ["log_id"])
+    needed = messages.select("dataMessageGUID", "log_id", "gatewayID", "messageDate", "sensorID", "signalStrength")
+    once = first_per_key(needed, "dataMessageGUID", ["log_id"])
     signal = F.col("signalStrength").cast(C.MEAN_EXACT)
     daily = (once.groupBy("gatewayID", F.to_date("messageDate").alias("day"))
              .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("sensorID").alias("sensors"),

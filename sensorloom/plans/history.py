@@ -9,7 +9,7 @@ from sensorloom.operators import history as H
 from sensorloom.operators import messages as M
 from sensorloom.plans.tables import read_table
 from sensorloom.session import run_folder
-from sensorloom.sinks.files import append_csv, write_ordered_csv
+from sensorloom.sinks.files import append_csv, saved, write_ordered_csv
 
 CONFORMED = ["dump_file", "messageDate", "sensorID", "dataMessageGUID", "state", "signalStrength", "voltage",
              "battery", "rawData", "dataValue", "dataType", "plotValues", "plotLabels", "gatewayID"]
@@ -22,7 +22,7 @@ def _dumps(spark: SparkSession, data_dir: str) -> DataFrame:
 def pull_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed history replies conformed to message names and appended to the history CSV."""
     root = run_folder(spark, "pull_history")
-    conformed = H.conform_history(_dumps(spark, data_dir))
+    conformed = saved(H.conform_history(_dumps(spark, data_dir)), f"{root}/rows")
     append_csv(conformed, f"{root}/history_csv")
     return conformed
 
@@ -49,7 +49,7 @@ def consolidate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = ["dataMessageGUID", "messageDate", "sensorID", "state", "signalStrength", "voltage", "battery",
             "rawData", "dataValue", "dataType", "plotValues", "plotLabels", "gatewayID", "sensorName",
             "applicationID", "accountID", "gatewayName", "networkID"]
-    out = merged.select(*cols)
+    out = saved(merged.select(*cols), f"{root}/rows")
     write_ordered_csv(out, f"{root}/history_csv", [F.col("messageDate").asc_nulls_last()])
     return out
 

@@ -13,7 +13,8 @@ from sensorloom.operators import messages as M
 from sensorloom.operators import reports as R
 from sensorloom.plans.tables import read_table
 from sensorloom.session import run_folder
-from sensorloom.sinks.files import CSV_OPTIONS, export_partitions, export_per_sensor as write_per_sensor
+from sensorloom.sinks.files import (
+    CSV_OPTIONS, export_partitions, export_per_sensor as write_per_sensor, unmark_text)
 from sensorloom.sources.files import read_csv
 
 
@@ -181,7 +182,7 @@ def export_pivot_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     for side in ("left_semi", "left_anti"):
         part = cells.join(on_main, "sensorID", side).select(cells.columns)
         export_partitions(R.wide_report(part, keys), f"{root}/pivot", "sensorID")
-    return spark.read.options(**CSV_OPTIONS).csv(f"{root}/pivot")
+    return unmark_text(spark.read.options(**CSV_OPTIONS).csv(f"{root}/pivot"))
 
 
 def sensor_renames(spark: SparkSession, data_dir: str) -> DataFrame:

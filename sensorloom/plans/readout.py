@@ -11,7 +11,7 @@ from sensorloom.operators import reports as R
 from sensorloom.operators import store as ST
 from sensorloom.plans.tables import read_table
 from sensorloom.session import run_folder
-from sensorloom.sinks.files import write_ordered_csv
+from sensorloom.sinks.files import saved, write_ordered_csv
 from sensorloom.sinks.store import LOAD_ORDER, TABLE_SCHEMAS, Store
 
 
@@ -39,8 +39,8 @@ def preview_readings(spark: SparkSession, data_dir: str, n: int = 1000) -> DataF
 def export_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readout written as one headed CSV, newest first."""
     root = run_folder(spark, "export_readings")
-    out = readings_star(spark, data_dir).select("sensorName", "messageDate", "rawData", "dataValue", "dataType",
-                                                "plotValue", "plotLabel")
+    out = saved(readings_star(spark, data_dir).select("sensorName", "messageDate", "rawData", "dataValue", "dataType",
+                                                      "plotValue", "plotLabel"), f"{root}/rows")
     write_ordered_csv(out, f"{root}/readings_csv", [F.col("messageDate").desc_nulls_last()])
     return out.orderBy(F.col("messageDate").desc_nulls_last())
 

@@ -10,7 +10,7 @@ from sensorloom.operators import messages as M
 from sensorloom.operators import timeseries as TS
 from sensorloom.plans.tables import read_table
 from sensorloom.session import run_folder
-from sensorloom.sinks.files import write_ordered_csv
+from sensorloom.sinks.files import saved, write_ordered_csv
 
 
 def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly wide weather table per device with gaps kept as nulls; saved as one CSV."""
     root = run_folder(spark, "weather_hourly")
-    wide = TS.weather_hourly(_polls(spark, data_dir))
+    wide = saved(TS.weather_hourly(_polls(spark, data_dir)), f"{root}/rows")
     write_ordered_csv(wide, f"{root}/weather_hourly_csv", ["DeviceGUID", "Datetime"])
     return wide
 

@@ -9,6 +9,7 @@ a fresh temporary folder; a cluster session without it is an error.
 
 from __future__ import annotations
 
+import functools
 import os
 import tempfile
 import uuid
@@ -24,6 +25,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # A body that repeats a key is still valid JSON.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streaming state (message GUIDs seen, running hourly groups) can outgrow
     # memory; RocksDB keeps it on local disk with changelog checkpoints.
     "spark.sql.streaming.stateStore.providerClass":
@@ -56,20 +59,23 @@ def apply_settings(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+@functools.cache
+def _local_root(application: str) -> str:
+    return tempfile.mkdtemp(prefix="sensorloom-")
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for staged tables and checkpoints.
 
     Read from ``spark.checkpoint.dir``.  Only a local-mode session may fall
-    back to a fresh temporary folder, which is then recorded in the session so
-    that later jobs of the same run share it.
+    back to a temporary folder, one for each application.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="sensorloom-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = _local_root(spark.sparkContext.applicationId)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

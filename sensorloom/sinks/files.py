@@ -8,17 +8,21 @@ returns the same values.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 #: CSV settings shared by writers and readers so that values survive a round trip.
 CSV_OPTIONS = {
     "header": "true",
-    # Null is written as \N and '' as a quoted empty field, so the two stay
-    # apart; a text value that is exactly \N reads back as null.
+    # Null is written as \N and '' as a quoted empty field, so the two stay apart.
     "nullValue": "\\N",
+    # Values may hold line breaks.  Such a file is read by one task, so writers bound its rows.
+    "multiLine": "true",
+    "lineSep": "\n",
+    "maxRecordsPerFile": "500000",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -29,13 +33,39 @@ CSV_OPTIONS = {
 }
 
 
+def _change_text(df: DataFrame, pattern: str, change: Callable[[Column], Column], keep: Sequence[str] = ()) -> DataFrame:
+    """Change the text values that start with a backslash and match a pattern."""
+    changed = {}
+    for field in df.schema.fields:
+        if isinstance(field.dataType, StringType) and field.name not in keep:
+            c = F.col(f"`{field.name.replace('`', '``')}`")
+            changed[field.name] = F.when(c.startswith("\\") & c.rlike(pattern), change(c)).otherwise(c)
+    return df.withColumns(changed) if changed else df
+
+
+def mark_text(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Put a backslash before text that would read as the null marker, or as text marked like this."""
+    return _change_text(df, r"^\\+N\z", lambda c: F.concat(F.lit("\\"), c), keep)
+
+
+def unmark_text(df: DataFrame) -> DataFrame:
+    """Undo ``mark_text`` on rows read from CSV."""
+    return _change_text(df, r"^\\{2,}N\z", lambda c: F.substr(c, F.lit(2)))
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "append", partition_by: Sequence[str] = ()) -> None:
-    writer = df.write.mode(mode).options(**CSV_OPTIONS)
+    writer = mark_text(df, partition_by).write.mode(mode).options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
 
 
+def saved(df: DataFrame, path: str) -> DataFrame:
+    """Write rows as Parquet and read them back, so that several outputs share one computation."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_csv(df: DataFrame, path: str) -> None:
     """Append rows to a CSV log; the log is created on the first append."""
     write_csv(df, path, "append")
@@ -76,7 +106,7 @@ def export_partitions(df: DataFrame, path: str, partition: str) -> None:
     Other partitions already at ``path`` are kept, so repeated exports add to
     the output.
     """
-    (df.hint("rebalance", partition).write.mode("overwrite")
+    (mark_text(df.hint("rebalance", partition), [partition]).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").options(**CSV_OPTIONS)
      .partitionBy(partition).csv(path))
 

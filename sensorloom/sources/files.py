@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from sensorloom import schemas as S
 from sensorloom.functions import columns as C
-from sensorloom.sinks.files import CSV_OPTIONS
+from sensorloom.sinks.files import CSV_OPTIONS, unmark_text
 
 #: Name given to the unnamed leading index column of exported sheets.
 INDEX_COLUMN = "sheet_index"
@@ -23,7 +23,7 @@ INDEX_COLUMN = "sheet_index"
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType, **options) -> DataFrame:
     """Headed CSV parts read with a declared schema, positionally."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).options(**options).csv(path)
+    return unmark_text(spark.read.schema(schema).options(**CSV_OPTIONS).options(**options).csv(path))
 
 
 def read_message_csv(spark: SparkSession, path: str | list[str], schema: T.StructType = S.MESSAGE_LOG) -> DataFrame:

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from sensorloom import schemas as S
+from sensorloom.operators import envelopes
 from sensorloom.sinks import files as K
 from sensorloom.sources import files as SRC
 from sensorloom.sources import rest
@@ -98,3 +99,20 @@ def test_archive_keeps_bodies_byte_for_byte(spark, scratch):
     back = spark.read.schema("push_id bigint, body string, received_date date").json(f"{scratch}/archive")
     assert sorted((r["push_id"], r["body"]) for r in back.collect()) == [(b[0], b[2]) for b in bodies]
     assert {str(r[0]) for r in back.select("received_date").distinct().collect()} == {"2024-02-01", "2024-02-02"}
+
+
+def test_csv_keeps_line_breaks_and_text_like_the_null_marker(spark, scratch):
+    rows = [(i, t) for i, t in enumerate(["a\nb", "a\r\nb", "c\rd", "\\N", "\\\\N", "\\x", None, "", "\n", "\\N\n"])]
+    df = spark.createDataFrame(rows, "id int, a string")
+    K.append_csv(df.coalesce(1), f"{scratch}/breaks")
+    assert sorted(tuple(r) for r in SRC.read_csv(spark, f"{scratch}/breaks", df.schema).collect()) == rows
+
+
+def test_bodies_are_valid_when_they_are_one_json_object(spark):
+    # Made-up push bodies: valid ones first, then broken, doubled and trailing text.
+    bodies = ['{"gatewayMessage": "x", "sensorMessages": [{"sensorID": "1"}]}', " {}", '{"a": 1, "a": 2}',
+              '{"a": 1', "{} x", "{}, {}", "[1]", "", None]
+    frame = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "push_id int, body string")
+    parsed = envelopes.parse_envelopes(frame)
+    assert [r.valid for r in parsed.orderBy("push_id").collect()] == [True] * 3 + [False] * 6
+    assert [r.sensorID for r in envelopes.sensor_messages(parsed).collect()] == ["1"]
