@@ -49,7 +49,7 @@ NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 #: Exact decimal type used to add text numbers without rounding drift.
 EXACT = "decimal(38,18)"
 
-#: Exact type for means of measurements (at most six decimals).  Its unscaled
+#: Exact type for means of measurements of at most six decimals.  Its unscaled
 #: sums stay below 2**53, so the final conversion to double is exact and the
 #: mean is the correctly rounded quotient, whatever the partitioning.
 MEAN_EXACT = "decimal(38,6)"
@@ -232,11 +232,14 @@ def decimal_value(c: str | Column, dtype: str = EXACT) -> Column:
 
 
 def exact_mean(values: Column) -> Column:
-    """Mean of exact decimals, summed without rounding and divided once.
+    """Mean of doubles that does not depend on how the rows are partitioned.
 
-    Pass values cast to ``MEAN_EXACT``.
+    Values of at most six decimals are summed exactly and divided once.  A group
+    with longer, huge or non-finite values gets the usual mean of its doubles.
     """
-    return F.sum(values).cast("double") / F.count(values)
+    exact = values.try_cast(MEAN_EXACT)
+    longer = F.count_if(values.isNotNull() & ~F.coalesce(exact.cast("double") == values, F.lit(False)))
+    return F.when(longer == 0, F.sum(exact).cast("double") / F.count(values)).otherwise(F.avg(values))
 
 
 def cast_to_store(c: str | Column, dtype: str, max_length: int | None = None) -> Column:

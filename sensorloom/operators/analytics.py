@@ -19,7 +19,7 @@ from sensorloom.operators.messages import first_per_key
 def hourly_means(readings: DataFrame, keys=("sensorName", "plotLabel"), ts: str = "messageDate",
                  value: str = "dataValue") -> DataFrame:
     """Mean and count per key and hour of values whose text reads as a number."""
-    v = C.decimal_value(value, C.MEAN_EXACT)
+    v = C.decimal_value(value, "double")
     return (readings.where(v.isNotNull())
             .groupBy(*keys, C.hour_floor(ts).alias("hour"))
             .agg(C.exact_mean(v).alias("mean_value"), F.count(F.lit(1)).alias("n")))
@@ -74,7 +74,7 @@ def gateway_daily_traffic(messages: DataFrame, gateways: DataFrame) -> DataFrame
     """Messages, distinct sensors and mean signal per gateway and day, with the gateway name."""
     needed = messages.select("dataMessageGUID", "log_id", "gatewayID", "messageDate", "sensorID", "signalStrength")
     once = first_per_key(needed, "dataMessageGUID", ["log_id"])
-    signal = F.col("signalStrength").cast(C.MEAN_EXACT)
+    signal = F.col("signalStrength").cast("double")
     daily = (once.groupBy("gatewayID", F.to_date("messageDate").alias("day"))
              .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("sensorID").alias("sensors"),
                   C.exact_mean(signal).alias("mean_signal")))

@@ -48,8 +48,8 @@ def parsed_polls(polls: DataFrame) -> DataFrame:
             .where(F.col("ts").isNotNull()))
 
 
-def exact_value(c: str) -> F.Column:
-    return F.col(c).cast(C.MEAN_EXACT)
+def measured(c: str) -> F.Column:
+    return F.col(c).cast("double")
 
 
 def resample_mean(series: DataFrame, keys: Sequence[str], ts: str = "ts", value: str = "value",
@@ -61,7 +61,7 @@ def resample_mean(series: DataFrame, keys: Sequence[str], ts: str = "ts", value:
     """
     return (series.where(F.col(ts).isNotNull())
             .groupBy(*keys, C.bucket_floor(ts, minutes).alias(bucket))
-            .agg(C.exact_mean(exact_value(value)).alias("mean_value"), F.count(F.lit(1)).alias("n")))
+            .agg(C.exact_mean(measured(value)).alias("mean_value"), F.count(F.lit(1)).alias("n")))
 
 
 def fill_time_grid(means: DataFrame, keys: Sequence[str], time: str = "Datetime",
@@ -106,7 +106,7 @@ def align_hourly_means(polls: DataFrame, names: Sequence[str] = WEATHER_METRICS)
     """
     recs = parsed_polls(polls).where(F.col("metric").isin(list(names)))
     hour = C.hour_floor("ts").alias("Datetime")
-    v = exact_value("VarValue")
+    v = measured("VarValue")
     return recs.groupBy(hour).pivot("metric", list(names)).agg(C.exact_mean(v))
 
 

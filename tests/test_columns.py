@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from sensorloom.functions import columns as C
 from sensorloom.operators import messages as M
 
@@ -150,3 +152,13 @@ def test_explode_law_row_count(spark):
     df = packed(spark, rows)
     expected = sum(max(i % 4 + 1, 2, 1, 1, 3) for i in range(20))
     assert M.explode_measurands(df).count() == expected
+
+
+def test_mean_of_values_with_many_decimals_and_digits(spark):
+    groups = {1: [0.1, 0.2, None], 2: [1e-9, 3e-9], 3: [1e36, 3e36], 4: [None], 5: [0.25, 1 / 3]}
+    rows = [(k, v) for k, values in groups.items() for v in values]
+    frame = spark.createDataFrame(rows, "k int, v double")
+    found = {r.k: r.m for r in frame.groupBy("k").agg(C.exact_mean(F.col("v")).alias("m")).collect()}
+    assert found[4] is None and found[1] == 0.15
+    for k, mean in {2: 2e-9, 3: 2e36, 5: (0.25 + 1 / 3) / 2}.items():
+        assert abs(found[k] / mean - 1) < 1e-12
