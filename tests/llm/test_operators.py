@@ -102,6 +102,14 @@ def test_near_duplicates_link_copies_only(docs, empty):
     assert near_duplicates.keep_one_of_each(empty).count() == 0
 
 
+def test_near_duplicates_in_a_large_group_with_a_common_passage(spark):
+    corpus.prepare(spark)
+    passage = words(7, 64)
+    rows = [(2 * i + k, f"{passage} {words(100 + i, 12)}{' more' * k}", None, None, None) for i in range(600) for k in range(2)]
+    found = near_duplicates.duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in found)
+
+
 def test_boilerplate_goes_by_share_of_the_host(spark):
     corpus.prepare(spark)
     rows = [(i, f"menu\n\nown {i}\nmenu", None, "a" if i < 20 else None, None) for i in range(25)] + [
