@@ -20,8 +20,8 @@ from sensorloom.llm.corpus import read, stage
 
 #: Share of a host's pages from which a line is boilerplate.
 MAX_RATIO = 0.1
-#: Pages of the host that must contain the line.
-MIN_PAGES = 10
+#: Pages of the host that must contain the line; on two pages it may just be a page and its copy.
+MIN_PAGES = 3
 
 
 def _lines() -> Column:

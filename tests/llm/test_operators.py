@@ -119,6 +119,16 @@ def test_boilerplate_goes_by_share_of_the_host(spark):
     assert found[22].text.startswith("menu") and found[30].text == "menu"
 
 
+def test_boilerplate_goes_from_small_hosts(spark):
+    corpus.prepare(spark)
+    rows = [(i, f"own {i}\nfooter", None, "nine pages", None) for i in range(9)] + [
+        (20 + i, f"page {i}\nfooter", None, "two pages", None) for i in range(2)] + [(30, "own\nfooter", None, "three pages", None)] + [
+        (40 + i, f"page {i}\nfooter", None, "three pages", None) for i in range(2)]
+    found = {r.doc_id: r.text for r in line_frequency.drop_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: f"own {i}" for i in range(9)} | {
+        20: "page 0\nfooter", 21: "page 1\nfooter", 30: "own", 40: "page 0", 41: "page 1"}
+
+
 def test_pieces_decode_whatever_is_skipped(docs):
     plain, varied = (pieces.load(pieces.default_model(), dropout=p) for p in (0.0, 0.3))
     import sentencepiece
