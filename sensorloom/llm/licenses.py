@@ -28,9 +28,10 @@ from sensorloom.llm.corpus import read
 #: Phrases that are counted wherever their words stand next to each other.
 PHRASES = {b"mit license": "mit", b"apache license": "apache", b"general public license": "gpl"}
 
-#: Label, keyword, and the names it goes by, as expressions over lower-case words.
+#: Label, keyword (part of every text that the expression matches), and the names it goes by, as expressions over lower-case words.
 NAMES = [
-    ("agpl-3.0", "affero", "(?:gnu )?affero general public license|agpl(?: v?3)?"),
+    ("agpl-3.0", "affero", "(?:gnu )?affero general public license"),
+    ("agpl-3.0", "agpl", "(?:gnu )?agpl(?: ?v?3)?(?: 0)?(?: only| or later)?"),
     ("apache-1.1", "apache", "apache(?: software)? license (?:version )?1 1|apache 1 1"),
     ("apache-2.0", "apache", "apache(?: software)? license (?:version |v)?2(?: 0)?|apache 2(?: 0)?"),
     ("artistic-2.0", "artistic", "artistic license(?: 2 0)?|artistic 2 0"),
@@ -80,6 +81,61 @@ NAMES = [
     ("wtfpl", "wtfpl", "wtfpl"),
     ("zlib", "zlib", "zlib(?: libpng)? license"),
     ("zpl-2.1", "zope", "zope public license(?: version)?(?: 2 1)?"),
+    # Further licenses, and abbreviations that mean nothing but a license.
+    ("afl-3.0", "academic", "academic free license(?: version| v)?(?: 3 0)?"),
+    ("afl-3.0", " afl ", "afl 3 0"),
+    ("apsl-2.0", "apple", "apple public source license(?: version)?(?: 2 0)?"),
+    ("apsl-2.0", " apsl ", "apsl 2 0"),
+    ("blueoak-1.0.0", "blue", "blue ?oak model license(?: 1 0 0)?|blueoak 1 0 0"),
+    ("bsd-0-clause", "bsd", "0bsd|zero clause bsd(?: license)?|bsd zero clause(?: license)?"),
+    ("bsd-4-clause", "bsd", "(?:original|4 clause|four clause) bsd(?: license)?|bsd 4 clause(?: license)?"),
+    ("bsl-1.0", " bsl ", "bsl 1 0"),
+    ("busl-1.1", "business", "business source license(?: version)?(?: 1 1)?"),
+    ("busl-1.1", " busl ", "busl 1 1"),
+    ("cc-by", " cc by ", "cc by [123] [05]"),
+    ("cc-by-4.0", " cc by ", "cc by 4 0"),
+    ("cc-by-nc", " cc by nc ", "cc by nc(?: [1-4] [05])?"),
+    ("cc-by-nc-nd", " cc by nc nd ", "cc by nc nd(?: [1-4] [05])?"),
+    ("cc-by-nc-nd", "commons", "creative commons attribution non ?commercial no ?deriv(?:ative|ate|ative work)?s(?: license)?"),
+    ("cc-by-nc-sa", " cc by nc sa ", "cc by nc sa(?: [1-4] [05])?"),
+    ("cc-by-nc-sa", "commons", "creative commons attribution non ?commercial share ?alike(?: license)?"),
+    ("cc-by-nd", " cc by nd ", "cc by nd(?: [1-4] [05])?"),
+    ("cc-by-sa", " cc by sa ", "cc by sa(?: [1-4] [05])?"),
+    ("cddl-1.0", " cddl ", "cddl(?: 1 [01])?"),
+    ("cpl-1.0", " cpl ", "cpl 1 0"),
+    ("ecl-2.0", " ecl ", "ecl 2 0"),
+    ("epl-1.0", " epl ", "epl v?1 0"),
+    ("epl-2.0", " epl ", "epl 2 0"),
+    ("eupl-1.2", " eupl ", "eupl(?: v?1 [12])?"),
+    ("gfdl", "gfdl", "(?:gnu )?gfdl(?: 1 [123])?(?: only| or later)?"),
+    ("gpl-2.0", " gpl ", "(?:gnu )?gpl 2 0(?: only| or later)?"),
+    ("gpl-3.0", " gpl ", "(?:gnu )?gpl 3 0(?: only| or later)?"),
+    ("lgpl", " lgpl ", "(?:gnu )?lgpl [23] [01](?: only| or later)?"),
+    ("lppl", " lppl ", "lppl(?: 1 [0-3]c?)?"),
+    ("mit-0", "mit", "mit 0|mit no attribution(?: license)?"),
+    ("mpl-1.1", " mpl ", "mpl 1 1"),
+    ("mpl-2.0", " mpl ", "mpl 2 0"),
+    ("ms-pl", " ms pl ", "ms pl"),
+    ("ms-rl", " ms rl ", "ms rl"),
+    ("mulan-2.0", "mulan", "mulan ?psl(?: v?2)?(?: 0)?|mulan permissive software license(?: v2)?"),
+    ("odbl-1.0", "odbl", "odbl(?: v?1 0)?"),
+    ("odc-by-1.0", "odc", "odc by(?: v?1 0)?"),
+    ("ofl-1.1", " ofl ", "(?:sil )?ofl(?: 1 1)?"),
+    ("osl-3.0", " osl ", "osl 3 0"),
+    ("psf-2.0", " psf ", "psf(?: license| 2 0)"),
+    ("sspl-1.0", "server", "server side public license(?: version| v)?(?: 1)?"),
+    ("sspl-1.0", "sspl", "sspl(?: 1 0)?"),
+    ("upl-1.0", " upl ", "upl 1 0"),
+    ("zpl-2.1", " zpl ", "zpl 2 1"),
+]
+
+#: Identifiers that are ordinary words or names too; they count only after words that announce a license.
+IDENTIFIERS = [
+    ("artistic-2.0", "artistic", "artistic 2 0"), ("bsd", " bsd ", "bsd"), ("cc-by-4.0", " cc by ", "cc by"),
+    ("epl-2.0", " epl ", "epl"),
+    ("isc", " isc ", "isc"), ("mit", " mit ", "mit"), ("mpl-2.0", " mpl ", "mpl"), ("ncsa", " ncsa ", "ncsa"),
+    ("php-3.01", " php ", "php 3 01"), ("postgresql", " postgresql ", "postgresql"), ("psf-2.0", " python ", "python 2 0"),
+    ("w3c", " w3c ", "w3c"), ("zlib", " zlib ", "zlib"),
 ]
 
 #: How texts refer to a license, best evidence first: the words before the name, and the score.
@@ -93,17 +149,27 @@ REFERENCES = [
 
 #: Sentences that license texts contain: label, keyword, words.
 SENTENCES = [
-    ("apache-2.0", "apache", "unless required by applicable law or agreed to in writing software distributed under the license"),
+    ("apache-2.0", "applicable", "unless required by applicable law or agreed to in writing software distributed under the license"),
     ("apache-2.0", "apache", "apache org licenses license 2 0"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted"),
     ("bsl-1.0", "boost", "boost org license 1 0"),
     ("cc-by-4.0", "creativecommons", "creativecommons org licenses by 4 0"),
+    ("cc-by-nc", "creativecommons", "creativecommons org licenses by nc"),
+    ("cc-by-nc-nd", "creativecommons", "creativecommons org licenses by nc nd"),
+    ("cc-by-nc-sa", "creativecommons", "creativecommons org licenses by nc sa"),
+    ("cc-by-nd", "creativecommons", "creativecommons org licenses by nd"),
     ("cc-by-sa", "creativecommons", "creativecommons org licenses by sa"),
     ("cc0-1.0", "creativecommons", "creativecommons org publicdomain zero"),
-    ("gpl", "warranty", "this program is free software you can redistribute it and or modify it"),
+    ("gpl", "redistribute", "this program is free software you can redistribute it and or modify it"),
     ("gpl", "gnu", "gnu org licenses gpl"),
     ("isc", "permission", "permission to use copy modify and or distribute this software for any purpose with or without fee"),
     ("lgpl", "gnu", "gnu org licenses lgpl"),
+    ("agpl-3.0", "gnu", "gnu org licenses agpl"),
+    ("lgpl", "redistribute", "this library is free software you can redistribute it and or modify it"),
+    ("mpl-2.0", "mozilla", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("epl-2.0", "eclipse", "eclipse org legal epl (?:2 0|v20)"),
+    ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
+    ("wtfpl", "fuck", "do what the fuck you want to"),
     ("mit", "permission", "permission is hereby granted free of charge to any person obtaining a copy"),
     ("mit", "opensource", "opensource org licenses mit"),
     ("mpl-2.0", "mozilla", "mozilla org mpl 2 0"),
@@ -113,7 +179,7 @@ SENTENCES = [
 ]
 
 #: Without one of these no rule can match.
-KEYWORDS = re.compile(b"|".join(sorted({k.encode() for _, k, _ in [*NAMES, *SENTENCES]})))
+KEYWORDS = re.compile(b"|".join(sorted({k.encode() for _, k, _ in [*NAMES, *IDENTIFIERS, *SENTENCES]})))
 _NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if chr(c).isalnum() or c >= 128 else 32 for c in range(256))
 
 
@@ -132,10 +198,15 @@ def rules() -> list[Rule]:
     made = [Rule(label, keyword.encode(), re.compile(f" (?:{words})(?= )".encode()), 0.97)
             for label, keyword, words in SENTENCES]
     made += [Rule(label, keyword.encode(), re.compile(f" {before}(?:{name})(?= )".encode()), score)
-             for before, score in REFERENCES for label, keyword, name in NAMES]
+             for before, score in REFERENCES for label, keyword, name in [*NAMES, *(IDENTIFIERS if before else [])]]
     return sorted(made, key=lambda r: -r.score)
 
 
+@functools.cache
+def keywords() -> set[bytes]:
+    return {rule.keyword for rule in rules()}
+
+
 def detect(words: bytes) -> list[tuple[str, int, int, float]]:
     """(label, start, end, score) of the matches that no better match contains.
 
@@ -143,8 +214,9 @@ def detect(words: bytes) -> list[tuple[str, int, int, float]]:
     """
     if not KEYWORDS.search(words):
         return []
+    present = {keyword for keyword in keywords() if keyword in words}
     found = [(m.start(), -m.end(), -rule.score, rank, rule.label) for rank, rule in enumerate(rules())
-             if rule.keyword in words for m in rule.pattern.finditer(words)]
+             if rule.keyword in present for m in rule.pattern.finditer(words)]
     kept, reach = [], {}
     for start, end, score, _, label in sorted(found):
         # Matches before this one start no later, so one that reaches as far contains it.

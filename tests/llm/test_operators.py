@@ -68,6 +68,28 @@ def test_license_rules_rank_and_suppress(spark, docs):
     assert licenses.scan_licenses(docs).where("score = 0").count() == docs.count()
 
 
+@pytest.mark.parametrize(("line", "label"), [
+    ("Licensed under CC BY-NC 4.0.", "cc-by-nc"), ("Licensed under CC BY 4.0.", "cc-by-4.0"), ("CC BY-SA 3.0", "cc-by-sa"),
+    ("available under CC-BY-NC-SA-4.0", "cc-by-nc-sa"), ("CC BY-ND 4.0", "cc-by-nd"), ("CC BY-NC-ND 4.0", "cc-by-nc-nd"),
+    *((f"SPDX-License-Identifier: {name}", label) for name, label in {
+        "MIT": "mit", "MIT-0": "mit-0", "ISC": "isc", "Zlib": "zlib", "MPL-2.0": "mpl-2.0", "MPL-1.1": "mpl-1.1",
+        "EPL-2.0": "epl-2.0", "EPL-1.0": "epl-1.0", "Apache-2.0": "apache-2.0", "AGPL-3.0-only": "agpl-3.0", "0BSD": "bsd-0-clause",
+        "BSD-2-Clause": "bsd-2-clause", "BSD-3-Clause": "bsd-3-clause", "BSL-1.0": "bsl-1.0", "CC0-1.0": "cc0-1.0",
+        "CDDL-1.0": "cddl-1.0", "EUPL-1.2": "eupl-1.2", "GPL-2.0-only": "gpl-2.0", "GPL-3.0-or-later": "gpl-3.0",
+        "LGPL-2.1-or-later": "lgpl", "MS-PL": "ms-pl", "NCSA": "ncsa", "ODbL-1.0": "odbl-1.0", "OFL-1.1": "ofl-1.1",
+        "OSL-3.0": "osl-3.0", "PostgreSQL": "postgresql", "Unlicense": "unlicense", "UPL-1.0": "upl-1.0", "WTFPL": "wtfpl",
+        "Artistic-2.0": "artistic-2.0", "AFL-3.0": "afl-3.0", "ECL-2.0": "ecl-2.0", "SSPL-1.0": "sspl-1.0"}.items()),
+    ("This program is free software: you can redistribute it and/or modify it", "gpl"),
+    ("Unless required by applicable law or agreed to in writing, software distributed under the License", "apache-2.0"),
+])
+def test_license_of_a_line(line, label):
+    assert licenses.scan_text(line)["labels"] == label
+
+
+def test_license_identifiers_need_an_announcement():
+    assert licenses.scan_text("She left MIT for a BSD course on zlib")["labels"] == ""
+
+
 def brute_removed(texts: dict[int, bytes], size: int) -> dict[int, bytes]:
     seen: dict[bytes, int] = {}
     for b in texts.values():
