@@ -6,6 +6,9 @@ a key derives from them.  A surrogate keeps what readers and parsers rely on:
 length, punctuation and case of the occurrence, valid checksums and address
 parts, script and gender of a name.
 
+A name found after a form of address is replaced wherever else the document
+mentions it as a whole word, with or without the form of address.
+
 The same entity gets the same surrogate everywhere, so references stay
 connected.  The distinct entities of the corpus are checked together: where two
 would get one surrogate, or a surrogate is itself a real entity, further
@@ -45,6 +48,10 @@ ENTITIES = re.compile("|".join([
 #: Every pattern needs a digit, an at sign or a form of address.
 _HINT = re.compile(r"[0-9@]|\b(?:" + "|".join(TITLES.values()) + r")\b")
 
+#: A word with its hyphens and apostrophes, and the ending that is no part of a name.
+_WORD = re.compile(r"\w[\w'-]*")
+_POSSESSIVE = re.compile(r"(?:'s|['-]+)$", re.IGNORECASE)
+
 #: Syllables and gendered endings of made-up names, by script.
 SYLLABLES = {"latin": "ba be da do fa ga ka la le ma mi na no pa ra ri sa so ta vi".split(),
              "cyrillic": "ба ве га да жи за ка ла ми на но по ра ри са со та фе хо ше".split()}
@@ -53,8 +60,30 @@ ENDINGS = {"latin": {"m": ["rt", "n", "x"], "f": ["lia", "na", "ssa"], "s": ["re
 _ALPHABETS = ["abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя", "αβγδεζηθικλμνξοπρστυφχψω"]
 
 
-def entities(text: str) -> Iterator[tuple[int, int, str]]:
-    """(start, end, kind) of the entities of a text, names word by word."""
+def entities(text: str) -> list[tuple[int, int, str]]:
+    """(start, end, kind) of the entities of a text in order, with every mention of the names found in it."""
+    found = list(_marked(text))
+    names: dict[str, str] = {}
+    for a, b, kind in found:
+        if kind in ("m", "f", "s"):
+            names.setdefault(text[a:b].lower(), kind)
+    if not names:
+        return found
+    more, k = [], 0
+    for m in _WORD.finditer(text):
+        whole = _POSSESSIVE.sub("", m[0])
+        parts = [(0, whole)] if whole.lower() in names else [(p.start(), p[0]) for p in re.finditer(r"\w+", m[0])]
+        for at, part in parts:
+            a, b = m.start() + at, m.start() + at + len(part)
+            while k < len(found) and found[k][1] <= a:
+                k += 1
+            if part[0].isupper() and part.lower() in names and (k == len(found) or b <= found[k][0]):
+                more.append((a, b, names[part.lower()]))
+    return sorted(found + more)
+
+
+def _marked(text: str) -> Iterator[tuple[int, int, str]]:
+    """The entities that their own look or a form of address gives away, names word by word."""
     if not _HINT.search(text):
         return
     for m in ENTITIES.finditer(text):
@@ -62,7 +91,7 @@ def entities(text: str) -> Iterator[tuple[int, int, str]]:
         if kind not in TITLES:
             yield m.start(kind), m.end(kind), kind
             continue
-        words = [(w.start(), w.end()) for w in re.finditer(r"\S+", m[kind])]
+        words = [(w.start(), w.start() + len(_POSSESSIVE.sub("", w[0]))) for w in re.finditer(r"\S+", m[kind])]
         for k, (a, b) in enumerate(words):
             yield m.start(kind) + a, m.start(kind) + b, "s" if k == len(words) - 1 else kind
 

@@ -213,3 +213,13 @@ def test_surrogates_are_consistent_and_distinct(spark, docs):
     names = found[1].text.split()
     assert names[2] == names[names.index("Mr") + 1].strip(".")
     assert surrogates.with_surrogates(docs, "key").where("n_entities > 0").count() == 0
+
+
+def test_surrogates_cover_bare_mentions_of_a_name(spark):
+    """The people here are made up for the test."""
+    corpus.prepare(spark)
+    text = "Smith was late. Mr John Smith called. Smith's wife and John said SMITH-like things to a smith; Smithson left."
+    new = surrogates.with_surrogates(spark.createDataFrame([(1, text, None, None, None)], SCHEMA), "key").first().text
+    first, last = new.split("Mr ")[1].split(" called")[0].split()
+    assert new == text.replace("Smithson", "*").replace("Smith", last).replace("SMITH", last.upper()).replace(
+        "John", first).replace("*", "Smithson")
