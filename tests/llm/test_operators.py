@@ -127,9 +127,11 @@ def test_near_duplicates_link_copies_only(docs, empty):
 def test_near_duplicates_in_a_large_group_with_a_common_passage(spark):
     corpus.prepare(spark)
     passage = words(7, 64)
-    rows = [(2 * i + k, f"{passage} {words(100 + i, 12)}{' more' * k}", None, None, None) for i in range(600) for k in range(2)]
-    found = near_duplicates.duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
-    assert all(r.component_id == r.doc_id // 2 * 2 for r in found)
+    rows = [(2 * i + k, f"{passage} {words(100 + i, 12)}{' more' * k}", None, None, None) for i in range(20) for k in range(2)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    # Equal minhash groups put all twenty clusters into the same tables.
+    found = near_duplicates.link_classes(docs.selectExpr("doc_id as node", "sequence(1L, 20L) as groups"), docs).collect()
+    assert {r.node: r.component for r in found} == {i: i // 2 * 2 for i in range(40)}
 
 
 def test_boilerplate_goes_by_share_of_the_host(spark):
