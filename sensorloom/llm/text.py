@@ -109,6 +109,13 @@ def prefix_hashes(data: np.ndarray) -> np.ndarray:
     return sums
 
 
+def prefix_hashes_of_words(words: np.ndarray) -> np.ndarray:
+    """As ``prefix_hashes``, over hashed words instead of bytes."""
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * _power_table(_BASE, len(words)), out=sums[1:])
+    return sums
+
+
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of every span, the same wherever its bytes stand."""
     return mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(sums))[starts])
