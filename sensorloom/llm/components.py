@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sensorloom.llm.corpus import stage
 
 
-def roots(parents: DataFrame) -> DataFrame:
+def follow_links(parents: DataFrame) -> DataFrame:
     """Follow (node, parent) links, which always lead to smaller nodes, to their ends."""
     while True:
         above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("above"))
@@ -33,7 +33,7 @@ def components(edges: DataFrame) -> DataFrame:
         parents = stage(ordered.groupBy("node").agg(F.min("parent").alias("parent")), "components")
         if parents.isEmpty():
             break
-        roots = roots(parents)
+        roots = follow_links(parents)
         if labels is None:
             labels = roots
         else:

@@ -6,6 +6,7 @@ import functools
 import os
 import shutil
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,3 +54,19 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     path = f"{run_folder(spark, purpose)}/rows"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def stage_in_place(df: DataFrame, key: str, purpose: str) -> DataFrame:
+    """As ``stage``, but stored so that joins and groups on ``key`` leave the rows where they are.
+
+    Spark shuffles a stored table anew if it has fewer buckets than a shuffle has
+    partitions.  Buckets need a catalog entry, which goes once the files are known.
+    """
+    spark = df.sparkSession
+    name = f"staged_{uuid.uuid4().hex}"
+    buckets = max(df.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    (df.write.option("path", f"{run_folder(spark, purpose)}/rows").option("compression", "zstd")
+     .bucketBy(buckets, key).saveAsTable(name))
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.llm import text as T
-from sensorloom.llm.components import roots
+from sensorloom.llm.components import follow_links
 from sensorloom.llm.corpus import stage
 
 #: UTF-8 bytes of the letters A-Z, a-z and U+00C0 to U+00FF; the latter are C3 and one more byte.
@@ -256,6 +256,6 @@ def group_variants(docs: DataFrame, form_ratio: int = FORM_RATIO) -> DataFrame:
     near = stage(vocabulary.join(near_words(vocabulary), "word", "left").select(
         "word", F.when(frequent, F.col("form")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(frequent, F.col("form_n")).alias("form_n")), "spelling-variants")
-    tops = roots(near.where("form is not null").select(F.col("word").alias("node"), F.col("form").alias("parent")))
+    tops = follow_links(near.where("form is not null").select(F.col("word").alias("node"), F.col("form").alias("parent")))
     return (near.join(tops.select(F.col("node").alias("word"), F.col("parent").alias("root")), "word", "left")
             .select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"))
