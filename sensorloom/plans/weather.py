@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorloom.functions import columns as C
 from sensorloom.operators import analytics as A
 from sensorloom.operators import messages as M
+from sensorloom.operators import prediction as P
 from sensorloom.operators import timeseries as TS
 from sensorloom.plans.tables import read_table
 from sensorloom.session import run_folder
@@ -56,3 +58,20 @@ def indoor_outdoor_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     outdoor = (TS.resample_mean(temps, [], ts="ts", value="VarValue", bucket="hour")
                .select("hour", F.col("mean_value").alias("outdoor_celsius")))
     return indoor.join(outdoor, "hour", "full").select("hour", "indoor_celsius", "outdoor_celsius")
+
+
+def predict_indoor_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected and measured temperature of every sensor in the last week, to show rooms that depart from it.
+
+    The error of the model is saved beside that of the sensors' plain means.
+    """
+    root = run_folder(spark, "predict_indoor_temperature")
+    log = read_table(spark, data_dir, "message_log")
+    readings = M.legacy_readings(log, extra=["sensorID"]).where("plotLabel = 'Celsius'")
+    indoor = readings.groupBy("sensorID", C.hour_floor("messageDate").alias("hour")).agg(
+        C.exact_mean(C.number_value("dataValue")).alias("actual")).where("actual is not null")
+    weather = TS.parsed_polls(_polls(spark, data_dir)).groupBy(C.hour_floor("ts").alias("hour")).pivot(
+        "metric", P.WEATHER).agg(F.avg("VarValue"))
+    found = saved(P.predict_last_hours(saved(indoor, f"{root}/indoor"), weather), f"{root}/rows")
+    P.errors(found).write.parquet(f"{root}/errors")
+    return found.select("sensorID", "hour", "actual", "predicted")
