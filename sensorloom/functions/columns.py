@@ -185,14 +185,8 @@ def safe_name(c: str | Column) -> Column:
 
 
 def subnet_wildcard(ip: str | Column) -> Column:
-    """``a.b.c.d`` to ``a.b.c.*``: the text up to the last dot, then ``.*``."""
-    head = F.regexp_extract(col(ip), r"^(.*)\.[^.]*$", 1)
-    return F.when(F.instr(col(ip), ".") > 0, F.concat(head, F.lit(".*")))
-
-
-def first_three_wildcard(ip: str | Column) -> Column:
-    """The first three dot-separated parts of an address, then ``.*``."""
-    return F.concat(F.substring_index(col(ip), ".", 3), F.lit(".*"))
+    """``a.b.c.d`` to ``a.b.c.*``: the text up to the last dot, all of it if it has none, then ``.*``."""
+    return F.concat(F.regexp_replace(col(ip), r"\.[^.]*\z", ""), F.lit(".*"))
 
 
 def event_client_host(xml: str | Column) -> Column:
@@ -231,6 +225,12 @@ def decimal_value(c: str | Column, dtype: str = EXACT) -> Column:
     return F.when(c.rlike(DECIMAL_TEXT), c.try_cast(dtype))
 
 
+def number_value(c: str | Column) -> Column:
+    """The text as a double if it reads as a plain decimal number, however long, else null."""
+    c = col(c)
+    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
+
+
 def exact_mean(values: Column) -> Column:
     """Mean of doubles that does not depend on how the rows are partitioned.
 

@@ -94,18 +94,18 @@ def first_per_key(df: DataFrame, key: str, order: Sequence[str], keep_null_keys:
                   tie_break: Sequence[str] = ()) -> DataFrame:
     """Keep the first row of each key under an order (ascending, nulls last).
 
-    An aggregate (``min_by`` over the whole row) rather than a window: copies
-    are combined map-side before the shuffle, so a key repeated in a large
-    share of all rows never lands whole in one task.  Rows with a null key
-    are all kept, since a missing key identifies nothing.
+    An aggregate (``min_by`` over the row) rather than a window: copies are
+    combined map-side before the shuffle, so a key repeated in a large share of
+    all rows never lands whole in one task.  Rows with a null key are all kept,
+    since a missing key identifies nothing: each forms a group of its own.  Select
+    the columns you need first, as all columns of ``df`` are shuffled.
     """
     ordering = F.struct(*[c for o in [*order, *tie_break] for c in (F.col(o).isNull(), F.col(o))])
-    firsts = (df.where(F.col(key).isNotNull()).groupBy(key)
-              .agg(F.min_by(F.struct(*df.columns), ordering).alias("_first"))
-              .select(*[F.col(f"_first.{c}").alias(c) for c in df.columns]))
-    if keep_null_keys:
-        firsts = firsts.unionByName(df.where(F.col(key).isNull()))
-    return firsts
+    rows = df.where(F.col(key).isNotNull()) if not keep_null_keys else df
+    own = F.when(F.col(key).isNull(), F.monotonically_increasing_id())
+    return (rows.withColumn("_own", own).groupBy(key, "_own")
+            .agg(F.min_by(F.struct(*[c for c in df.columns if c != key]), ordering).alias("_first"))
+            .select(*[F.col(key) if c == key else F.col(f"_first.{c}").alias(c) for c in df.columns]))
 
 
 def to_long_readings(exploded: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -120,6 +120,28 @@ def to_long_readings(exploded: DataFrame, extra: Sequence[str] = ()) -> DataFram
     )
 
 
+def identified(messages: DataFrame, *arrival: str | None) -> DataFrame:
+    """Add what tells messages and their copies apart.
+
+    ``arrival`` names the columns for the time received, the source row and the
+    element in it; the earliest copy of a message counts.  ``message_key`` is the
+    message's GUID.  Without one it is the place of arrival, as such messages are
+    never copies of each other.
+    """
+    names = ["received_at", "source_id", "element"]
+    types = ["timestamp_ntz", "bigint", "int"]
+    parts = [(F.lit(None) if c is None else F.col(c)).cast(t).alias(n) for c, n, t in zip(arrival, names, types, strict=True)]
+    own = F.concat_ws(":", F.lit("message"), *[F.coalesce(p.cast("string"), F.lit("")) for p in parts])
+    return messages.withColumns({"arrival": F.struct(*parts), "message_key": F.coalesce("dataMessageGUID", own)})
+
+
+def legacy_messages(message_log: DataFrame, networks: Iterable | None = (MAIN_NETWORK,), repair: bool = True,
+                    prefixes: Sequence[str] = C.TRAILER_PREFIXES) -> DataFrame:
+    """Packed messages of the legacy flat table, ready to load; the lowest ``log_id`` counts as the first copy."""
+    m = message_log if networks is None else filter_network(message_log, networks)
+    return identified(repair_messages(m, prefixes) if repair else m, None, "log_id", None)
+
+
 def legacy_readings(message_log: DataFrame, networks: Iterable | None = (MAIN_NETWORK,), repair: bool = True,
                     prefixes: Sequence[str] = C.TRAILER_PREFIXES, extra: Sequence[str] = ()) -> DataFrame:
     """Long readings of the legacy flat table.

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions import columns as C
+from sensorloom.operators import messages as M
 from sensorloom.operators.joins import bounded_broadcast
 from sensorloom.sinks.store import STATUS_TABLES, Store
 
@@ -121,7 +122,9 @@ def resolve_keys(readings: DataFrame, sensors: DataFrame, data_types: DataFrame,
 
 def fact_rows(keyed: DataFrame) -> DataFrame:
     """Readings fact rows of keyed long readings, with their day partition."""
-    return keyed.select(*READING_COLUMNS, "position", F.to_date("messageDate").alias("message_day"))
+    message = "message_key" if "message_key" in keyed.columns else "dataMessageGUID"
+    return keyed.select(*READING_COLUMNS, "position", F.col(message).alias("message_key"),
+                        F.to_date("messageDate").alias("message_day"))
 
 
 def status_rows(keyed: DataFrame, table: str) -> DataFrame:
@@ -144,37 +147,32 @@ def touched_days(rows: DataFrame, max_days: int = MAX_PRUNED_DAYS) -> list | Non
     return None if len(days) > max_days else days
 
 
+def of_days(stored: DataFrame, days: list | None) -> DataFrame:
+    """The rows of some day partitions (static partition pruning), or all without ``days``."""
+    if days is None:
+        return stored
+    cond = F.col("message_day").isin([d for d in days if d is not None])
+    return stored.where(cond | F.col("message_day").isNull() if None in days else cond)
+
+
 def not_yet_stored(rows: DataFrame, stored: DataFrame, key: str = "readingID",
                    days: list | None = None) -> DataFrame:
     """Rows whose key is not stored yet.
 
     With ``days`` given, only those day partitions of the stored table are
-    read back (static partition pruning); otherwise the whole table is.
+    read back; otherwise the whole table is.
     """
-    if days is not None:
-        cond = F.col("message_day").isin([d for d in days if d is not None])
-        if any(d is None for d in days):
-            cond = cond | F.col("message_day").isNull()
-        stored = stored.where(cond)
-    touched = stored.select(F.col(key).alias("_key"), F.col("message_day").alias("_day"))
+    touched = of_days(stored, days).select(F.col(key).alias("_key"), F.col("message_day").alias("_day"))
     match = (rows[key] == touched["_key"]) & rows["message_day"].eqNullSafe(touched["_day"])
     return rows.join(touched, match, "left_anti")
 
 
-def load_readings(store: Store, long: DataFrame, stage: str,
-                  children: Sequence[str] = ("readings", *STATUS_TABLES)) -> DataFrame:
-    """Load long readings into the store, parents first; returns the keyed rows.
+def keyed_readings(store: Store, staged: DataFrame, stage: str) -> DataFrame:
+    """Long readings with the ids of their reading, sensor, type and label.
 
-    ``long`` has the long-reading columns.  It is written once to ``stage``
-    (which cuts its lineage, since it feeds ten writes), then: new networks,
-    applications, sensors, data types and plot labels; readings; and the four
-    status tables.  Every step anti-joins against what is stored, so a replay
-    adds no rows.
+    Networks, applications, sensors, data types and plot labels that the store
+    lacks are added.  ``staged`` is read several times; the result is written once.
     """
-    spark = store.spark
-    long.write.mode("overwrite").parquet(f"{stage}/long")
-    staged = spark.read.parquet(f"{stage}/long")
-
     store.append_all({
         "networks": new_ids(store.read("networks"), staged, "networkID", "networkName"),
         "applications": new_ids(store.read("applications"), staged, "applicationID", "applicationName"),
@@ -185,12 +183,21 @@ def load_readings(store: Store, long: DataFrame, stage: str,
         "plot_labels": new_names(staged, store.read("plot_labels"), "plotLabel", "plotLabel", "plotLabelID",
                                  "plotLabel"),
     })
-
     keyed = resolve_keys(staged, store.read("sensors"), store.read("data_types"), store.read("plot_labels"))
-    keyed = keyed.withColumn("readingID", reading_id())
-    keyed.write.mode("overwrite").parquet(f"{stage}/keyed")
-    keyed = spark.read.parquet(f"{stage}/keyed")
+    message = "message_key" if "message_key" in staged.columns else "dataMessageGUID"
+    keyed.withColumn("readingID", reading_id(message)).write.mode("overwrite").parquet(f"{stage}/keyed")
+    return store.spark.read.parquet(f"{stage}/keyed")
+
 
+def load_readings(store: Store, long: DataFrame, stage: str,
+                  children: Sequence[str] = ("readings", *STATUS_TABLES)) -> DataFrame:
+    """Load long readings into the store, parents first; returns the keyed rows.
+
+    ``long`` is written once to ``stage``, which cuts its lineage.  Every table is
+    checked for rows already stored, so a replay adds no rows.
+    """
+    long.write.mode("overwrite").parquet(f"{stage}/long")
+    keyed = keyed_readings(store, store.spark.read.parquet(f"{stage}/long"), stage)
     days = touched_days(fact_rows(keyed))
     if "readings" in children:
         store.append("readings", not_yet_stored(fact_rows(keyed), store.read("readings"), days=days))
@@ -199,19 +206,84 @@ def load_readings(store: Store, long: DataFrame, stage: str,
     return keyed
 
 
+def remove_readings(store: Store, gone: DataFrame, stage: str) -> None:
+    """Delete readings and their status rows, rewriting only the days that hold any of them.
+
+    ``gone`` has ``readingID`` and ``message_day``.  The readings go last, so a
+    removal that failed half-way finds them again when it is repeated.
+    """
+    gone.select("readingID", "message_day").write.mode("overwrite").parquet(f"{stage}/gone")
+    gone = store.spark.read.parquet(f"{stage}/gone")
+    days = touched_days(gone)
+    for table in [*STATUS_TABLES, "readings"] if days != [] else []:
+        stored = of_days(store.read(table), days)
+        own = touched_days(stored.join(gone.select("readingID"), "readingID", "left_semi"))
+        if own:
+            store.replace_days(table, of_days(stored, own).join(gone.select("readingID"), "readingID", "left_anti"), own,
+                               f"{stage}/removal")
+
+
+def load_messages(store: Store, messages: DataFrame, stage: str, extra: Sequence[str] = (),
+                  children: Sequence[str] = ("readings", *STATUS_TABLES)) -> DataFrame:
+    """Load packed messages into the store; returns the keyed readings that were added.
+
+    ``messages`` are repaired and identified (``messages.identified``), copies
+    included.  The earliest copy of each message counts, whatever the order of the
+    loads: one that the store holds already is left out, and one that is earlier
+    than the stored copy takes its place.  This is decided for each message, before
+    it is split into readings.  The record of loaded messages is written last, so a
+    load that failed half-way is made good by running it again.
+    """
+    spark = store.spark
+    M.first_per_key(messages, "message_key", ["arrival"]).write.mode("overwrite").parquet(f"{stage}/messages")
+    new = spark.read.parquet(f"{stage}/messages")
+    if not store.read("readings").isEmpty():
+        known = store.read("messages").join(new.select("message_key"), "message_key", "left_semi")
+        held = known.groupBy("message_key").agg(F.min("arrival").alias("held"))
+        (new.join(held, "message_key", "left").where(F.col("held").isNull() | (F.col("arrival") < F.col("held"))).drop("held")
+         .write.mode("overwrite").parquet(f"{stage}/new"))
+        new = spark.read.parquet(f"{stage}/new")
+        keys = new.select("message_key")
+        days = touched_days(new.select(F.to_date("messageDate").alias("message_day"))
+                            .unionByName(known.join(keys, "message_key", "left_semi").select("message_day")))
+        later_copies = of_days(store.read("readings"), days).join(keys, "message_key", "left_semi")
+        remove_readings(store, later_copies, stage)
+    keyed = keyed_readings(store, M.to_long_readings(M.explode_measurands(new), ["message_key", *extra]), stage)
+    if "readings" in children:
+        store.append("readings", fact_rows(keyed))
+    store.append_all({t: status_rows(keyed, t) for t in STATUS_TABLES if t in children})
+    store.append("messages", new.withColumn("message_day", F.to_date("messageDate")))
+    return keyed
+
+
+def adopt_readings(store: Store, readings: DataFrame) -> None:
+    """Take over the readings of another store under their own ids; no later load replaces them."""
+    day = F.to_date("messageDate").alias("message_day")
+    store.append("readings", readings.select("*", F.lit(None).cast("int").alias("position"),
+                                             F.col("dataMessageGUID").alias("message_key"), day))
+    adopted = M.identified(readings.select("dataMessageGUID", day).where("dataMessageGUID is not null").distinct(),
+                           None, None, None)
+    store.append("messages", adopted.select("message_key", "arrival", F.lit(None).cast("string").alias("sensorName"),
+                                            F.lit(None).cast("int").alias("applicationID"),
+                                            F.lit(None).cast("int").alias("networkID"), "message_day"))
+
+
 def stored_long_readings(store: Store) -> DataFrame:
-    """Readings joined with their sensor, type, label and four status values."""
-    r = store.read("readings")
-    s = store.read("sensors")
-    t = store.read("data_types")
-    p = store.read("plot_labels")
-    out = (r.join(s.select("sensorID", "sensorName", "applicationID", "networkID"), "sensorID", "left")
-           .join(t, "dataTypeID", "left").join(p, "plotLabelID", "left"))
+    """Readings joined with their type, label and four status values, and with what their message said of its sensor.
+
+    Readings adopted from elsewhere have no message; they take this from the sensor table.
+    """
+    about = ["sensorName", "applicationID", "networkID"]
+    first = (store.read("messages").where(F.col("arrival.source_id").isNotNull()).groupBy("message_key")
+             .agg(F.min_by(F.struct(*about), "arrival").alias("said")))
+    sensors = store.read("sensors").select("sensorID", F.struct(*about).alias("sensor"))
+    out = (store.read("readings").join(first, "message_key", "left").join(sensors, "sensorID", "left")
+           .join(store.read("data_types"), "dataTypeID", "left").join(store.read("plot_labels"), "plotLabelID", "left")
+           .withColumn("said", F.coalesce("said", "sensor")))
     for table in STATUS_TABLES:
         column, _ = STATUS_VALUES[table]
-        st = store.read(table).select("readingID", "message_day", column)
-        out = out.join(st, ["readingID", "message_day"], "left")
-    return out.select("readingID", "dataMessageGUID", "position", "sensorName", "applicationID", "networkID",
+        out = out.join(store.read(table).select("readingID", column), "readingID", "left")
+    return out.select("readingID", "dataMessageGUID", "position", *[F.col(f"said.{c}").alias(c) for c in about],
                       "messageDate", "dataType", "plotLabel", "rawData", "dataValue", "plotValue",
                       "signalStrength", "batteryLevel", "pendingChange", "voltage")
 
@@ -241,6 +313,64 @@ def dedup_readings(readings: DataFrame) -> DataFrame:
     return readings.join(find_duplicate_readings(readings).select("readingID"), "readingID", "left_anti")
 
 
+def remove_duplicates(store: Store, stage: str) -> None:
+    """Delete surplus readings and their status rows from the store."""
+    readings = store.read("readings")
+    surplus = find_duplicate_readings(readings).select("readingID")
+    remove_readings(store, readings.join(surplus, "readingID", "left_semi"), f"{stage}/duplicates")
+
+
+def remove_sensors(store: Store, deleted: DataFrame, stage: str) -> None:
+    """Delete sensors, their readings and the readings' status rows from the store."""
+    kept, _ = cascade_delete_sensors(store.read("sensors"), store.read("readings"), deleted)
+    remove_readings(store, store.read("readings").join(deleted.select("sensorID"), "sensorID", "left_semi"), f"{stage}/readings_of_sensors")
+    store.replace("sensors", kept, f"{stage}/kept")
+
+
+#: Dimension tables whose rows are told apart by name: table, id and name column.
+NAMED = {"sensors": ("sensorID", "sensorName"), "data_types": ("dataTypeID", "dataType"),
+         "plot_labels": ("plotLabelID", "plotLabel")}
+
+
+def merge_names(store: Store, tables: Sequence[str], stage: str) -> None:
+    """Keep one row, that with the smallest id, of every normalised name, and move the readings to it.
+
+    Rows without a name stay.  Only days with readings that move are rewritten; the
+    readings come first, so a merge that failed half-way goes on when it is repeated.
+    """
+    readings, moved = store.read("readings"), F.lit(False)
+    for table in tables:
+        key, name = NAMED[table]
+        ids = id_changes(store.read(table), key, name).select(F.col("old_id").alias(key), F.col("new_id").alias(f"new_{key}"))
+        readings = readings.join(bounded_broadcast(ids), key, "left")
+        moved = moved | F.col(f"new_{key}").isNotNull()
+    days = touched_days(readings.where(moved))
+    if days != []:
+        changed = of_days(readings, days).withColumns({
+            NAMED[t][0]: F.coalesce(f"new_{NAMED[t][0]}", NAMED[t][0]) for t in tables})
+        store.replace_days("readings", changed, days if days is not None else [], f"{stage}/merge")
+    for table in tables:
+        key, name = NAMED[table]
+        gone = id_changes(store.read(table), key, name).select(F.col("old_id").alias(key))
+        store.replace(table, store.read(table).join(gone, key, "left_anti"), f"{stage}/merge")
+
+
+def repair(store: Store, stage: str, quarantine: str) -> None:
+    """Merge doubled names, move readings without a parent to ``quarantine`` and remove repeated readings.
+
+    A second run changes nothing.
+    """
+    merge_names(store, list(NAMED), stage)
+    readings = orphans = store.read("readings")
+    for key, table in [(NAMED[t][0], t) for t in NAMED]:
+        found = store.read(table).select(key, F.lit(True).alias(f"has_{key}"))
+        orphans = orphans.join(bounded_broadcast(found), key, "left")
+    orphans = orphans.where(" or ".join(f"has_{NAMED[t][0]} is null" for t in NAMED)).select(*readings.columns)
+    orphans.write.mode("append").parquet(quarantine)
+    remove_readings(store, orphans, f"{stage}/orphans")
+    remove_duplicates(store, stage)
+
+
 def cascade_delete_sensors(sensors: DataFrame, readings: DataFrame, deleted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Remove sensors and their readings; readings already without a sensor stay.
 
@@ -270,12 +400,17 @@ def cascade_update_sensors(sensors: DataFrame, readings: DataFrame, key_map: Dat
     return new_sensors, new_readings.select(*readings.columns)
 
 
+def id_changes(table: DataFrame, key: str, name: str) -> DataFrame:
+    """(old_id, new_id) of the rows whose normalised name has a smaller id."""
+    keyed = table.where(F.col(name).isNotNull()).withColumn("name_key", C.name_key(name))
+    smallest = keyed.groupBy("name_key").agg(F.min(key).alias("new_id"))
+    return (keyed.join(smallest, "name_key").where(F.col(key) != F.col("new_id"))
+            .select(F.col(key).alias("old_id"), "new_id"))
+
+
 def merge_name_variants(sensors: DataFrame) -> DataFrame:
     """Map every sensor id of a normalised name to the name's smallest id."""
-    keyed = sensors.where(F.col("sensorName").isNotNull()).withColumn("name_key", C.name_key("sensorName"))
-    smallest = keyed.groupBy("name_key").agg(F.min("sensorID").alias("new_id"))
-    return (keyed.join(smallest, "name_key").where(F.col("sensorID") != F.col("new_id"))
-            .select(F.col("sensorID").alias("old_id"), "new_id"))
+    return id_changes(sensors, "sensorID", "sensorName")
 
 
 def check_constraints(readings: DataFrame, sensors: DataFrame, data_types: DataFrame,

@@ -51,7 +51,7 @@ def consolidate_history(spark: SparkSession, data_dir: str) -> DataFrame:
             "applicationID", "accountID", "gatewayName", "networkID"]
     out = saved(merged.select(*cols), f"{root}/rows")
     write_ordered_csv(out, f"{root}/history_csv", [F.col("messageDate").asc_nulls_last()])
-    return out
+    return out.orderBy(F.col("messageDate").asc_nulls_last())
 
 
 def enrich_sensors(spark: SparkSession, data_dir: str) -> DataFrame:

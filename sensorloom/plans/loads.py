@@ -14,7 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorloom.functions import columns as C
 from sensorloom.operators import envelopes as E
+from sensorloom.operators import history as H
 from sensorloom.operators import messages as M
 from sensorloom.operators import store as ST
 from sensorloom.plans.tables import read_table
@@ -51,58 +53,99 @@ def new_store(spark: SparkSession, data_dir: str, purpose: str, seed: bool = Tru
     return store, root
 
 
-def load(spark: SparkSession, data_dir: str, long: DataFrame, purpose: str,
+def load(spark: SparkSession, data_dir: str, messages: DataFrame, purpose: str, extra: Sequence[str] = (),
          children: Sequence[str] = ("readings", *STATUS_TABLES), csv_log: bool = False) -> DataFrame:
-    """Load long readings into a new store; optionally append them to a CSV log."""
+    """Load packed messages into a new store; optionally append their readings to a CSV log."""
     store, root = new_store(spark, data_dir, purpose)
-    keyed = ST.load_readings(store, long, f"{root}/stage", children)
+    keyed = ST.load_messages(store, messages, f"{root}/stage", extra, children)
     if csv_log:
         append_csv(keyed.select(*LOADED_COLUMNS), f"{root}/csv_log")
-    return keyed.select(*LOADED_COLUMNS)
+    return keyed.select(*LOADED_COLUMNS, *extra)
 
 
 def backfill_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise the legacy message table: main network, device repairs, first copy per GUID."""
-    long = M.legacy_readings(read_table(spark, data_dir, "message_log"))
-    return load(spark, data_dir, long, "backfill_from_table")
+    return load(spark, data_dir, M.legacy_messages(read_table(spark, data_dir, "message_log")), "backfill_from_table")
 
 
 def backfill_unrepaired(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk backfill: every network, no repairs, lists exploded as stored, plus a CSV log."""
-    long = M.legacy_readings(read_table(spark, data_dir, "message_log"), networks=None, repair=False)
-    return load(spark, data_dir, long, "backfill_unrepaired", csv_log=True)
+    messages = M.legacy_messages(read_table(spark, data_dir, "message_log"), networks=None, repair=False)
+    return load(spark, data_dir, messages, "backfill_unrepaired", csv_log=True)
 
 
-def ingest_frame(spark: SparkSession, data_dir: str, envelopes: DataFrame, purpose: str) -> DataFrame:
-    """Live ingest of landed pushes: quarantine bad bodies, load the rest, log to CSV."""
-    store, root = new_store(spark, data_dir, purpose)
+def load_pushes(store: Store, envelopes: DataFrame, root: str) -> DataFrame:
+    """Load landed pushes into a store: set malformed bodies aside, add the new readings, log them to CSV."""
     E.quarantine(E.parse_envelopes(envelopes)).write.mode("append").parquet(f"{root}/quarantine")
-    long = E.envelope_readings(envelopes)
-    keyed = ST.load_readings(store, long, f"{root}/stage")
+    keyed = ST.load_messages(store, E.envelope_messages(envelopes), f"{root}/stage")
     append_csv(keyed.select(*LOADED_COLUMNS), f"{root}/csv_log")
     return keyed.select(*LOADED_COLUMNS)
 
 
+def ingest_frame(spark: SparkSession, data_dir: str, envelopes: DataFrame, purpose: str) -> DataFrame:
+    """Live ingest of landed pushes into a new store."""
+    store, root = new_store(spark, data_dir, purpose)
+    return load_pushes(store, envelopes, root)
+
+
 def ingest_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse landed pushes, repair, explode and load the store."""
     return ingest_frame(spark, data_dir, read_table(spark, data_dir, "envelopes"), "ingest_envelopes")
 
 
+def existing_store(spark: SparkSession, data_dir: str, purpose: str) -> tuple[Store, str]:
+    """A store that goes on from the stored tables of a data folder, readings included."""
+    store, root = new_store(spark, data_dir, purpose)
+    ST.adopt_readings(store, read_table(spark, data_dir, "store_readings"))
+    return store, root
+
+
+def readings_by_name(store: Store) -> DataFrame:
+    """Every stored reading with the normalised names behind its ids; null where an id has no row or name."""
+    out = store.read("readings")
+    for table, name, key, column in [("sensors", "sensorName", "sensorID", "sensor_key"),
+                                     ("data_types", "dataType", "dataTypeID", "type_key"),
+                                     ("plot_labels", "plotLabel", "plotLabelID", "label_key")]:
+        out = out.join(store.read(table).select(key, C.name_key(name).alias(column)), key, "left")
+    return out.select("readingID", "dataMessageGUID", "sensor_key", "type_key", "label_key", "messageDate", "rawData",
+                      "dataValue", "plotValue")
+
+
+def load_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add landed pushes to a store that already holds data; returns all readings stored afterwards."""
+    store, root = existing_store(spark, data_dir, "load_into_store")
+    load_pushes(store, read_table(spark, data_dir, "envelopes"), root)
+    return readings_by_name(store)
+
+
+def backfill_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the messages of the vendor's history that the store lacks; returns the readings added."""
+    store, root = existing_store(spark, data_dir, "backfill_from_history")
+    messages = H.history_messages(read_table(spark, data_dir, "history_dumps"), read_table(spark, data_dir, "sensor_catalog"),
+                                  read_table(spark, data_dir, "gateway_catalog"))
+    return ST.load_messages(store, messages, f"{root}/stage").select(*LOADED_COLUMNS)
+
+
 def main_network_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long readings of the legacy table as the main backfill produces them."""
     return M.legacy_readings(read_table(spark, data_dir, "message_log"))
 
 
+def main_network_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packed messages of the legacy table as the main backfill loads them."""
+    return M.legacy_messages(read_table(spark, data_dir, "message_log"))
+
+
 def insert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the readings fact (partitioned by message day) with resolved ids."""
-    out = load(spark, data_dir, main_network_readings(spark, data_dir), "insert_readings", children=["readings"])
+    out = load(spark, data_dir, main_network_messages(spark, data_dir), "insert_readings", children=["readings"])
     return out.select("readingID", "dataMessageGUID", "position", "sensorName", "dataType", "plotLabel",
                       "messageDate", "rawData", "dataValue", "plotValue")
 
 
 def _status(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     column, _ = ST.STATUS_VALUES[table]
-    out = load(spark, data_dir, main_network_readings(spark, data_dir), table, children=["readings", table])
+    out = load(spark, data_dir, main_network_messages(spark, data_dir), table, children=["readings", table])
     return out.select("dataMessageGUID", "position", column)
 
 
@@ -187,10 +230,5 @@ def backfill_from_exports(spark: SparkSession, data_dir: str, exports_root: str)
     from sensorloom.sources.files import read_sensor_exports
 
     sheets = M.conform_legacy(read_sensor_exports(spark, exports_root, rename_state=True))
-    m = M.repair_messages(M.first_per_key(sheets, "dataMessageGUID", ["log_id"]))
-    long = M.to_long_readings(M.explode_measurands(m), extra=["sensorState"])
-    store, root = new_store(spark, data_dir, "backfill_from_exports")
-    keyed = ST.load_readings(store, long.drop("sensorState"), f"{root}/stage")
-    states = long.select("dataMessageGUID", "position", "sensorState")
-    return keyed.select(*LOADED_COLUMNS).join(states, ["dataMessageGUID", "position"], "left") \
-        .select(*LOADED_COLUMNS, "sensorState")
+    messages = M.identified(M.repair_messages(sheets), None, "log_id", None)
+    return load(spark, data_dir, messages, "backfill_from_exports", extra=["sensorState"])

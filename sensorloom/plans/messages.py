@@ -11,10 +11,11 @@ from sensorloom.functions import columns as C
 from sensorloom.operators import analytics as A
 from sensorloom.operators import messages as M
 from sensorloom.operators import reports as R
+from sensorloom.operators import sensor_health as SH
 from sensorloom.plans.tables import read_table
 from sensorloom.session import run_folder
-from sensorloom.sinks.files import (
-    CSV_OPTIONS, export_partitions, export_per_sensor as write_per_sensor, unmark_text)
+from sensorloom.sinks.files import export_partitions, export_per_sensor as write_per_sensor
+from sensorloom.sinks.wide import export_wide, read_wide
 from sensorloom.sources.files import read_csv
 
 
@@ -166,7 +167,7 @@ def export_pivot_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Sensors seen on the main network are exported first and all others
     second; the second export replaces only its own sensors'
-    partitions.  Returns the pivot read back from all partitions.
+    partitions, and may bring columns of its own.  Returns the pivot read back from all partitions.
     """
     root = run_folder(spark, "export_pivot_per_sensor")
     m = M.drop_incomplete(_log(spark, data_dir))
@@ -175,14 +176,13 @@ def export_pivot_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
                            index=("sensorID", "sensorName", "messageDate", "main"))
     cells.write.mode("overwrite").parquet(f"{root}/cells")
     cells = spark.read.parquet(f"{root}/cells")
-    keys = report_keys(cells)
     # A sensor that changed network belongs whole to one export, or the second would replace the first.
     on_main = cells.where("main").select("sensorID").distinct()
     cells = cells.drop("main")
     for side in ("left_semi", "left_anti"):
         part = cells.join(on_main, "sensorID", side).select(cells.columns)
-        export_partitions(R.wide_report(part, keys), f"{root}/pivot", "sensorID")
-    return unmark_text(spark.read.options(**CSV_OPTIONS).csv(f"{root}/pivot"))
+        export_wide(R.wide_report(part, report_keys(part)), f"{root}/pivot", "sensorID")
+    return read_wide(spark, f"{root}/pivot", T.StructField("sensorID", T.LongType()))
 
 
 def sensor_renames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,3 +215,18 @@ def sensor_network_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 def safe_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Output names of catalog sensors: letters and digits only."""
     return read_table(spark, data_dir, "sensor_catalog").select("SensorID", C.safe_name("SensorName").alias("safe"))
+
+
+def signal_by_gateway_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean signal strength per gateway and hour of day, to find gateways with poor reception."""
+    return SH.signal_by_gateway_hour(_log(spark, data_dir))
+
+
+def battery_drain_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily change of each sensor's battery level, to forecast replacements."""
+    return SH.battery_drain_rate(_log(spark, data_dir))
+
+
+def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest unchanged run of each sensor's measurands, to find frozen sensors."""
+    return SH.stuck_sensors(_log(spark, data_dir))

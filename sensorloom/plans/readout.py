@@ -55,60 +55,47 @@ def find_duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.find_duplicate_readings(read_table(spark, data_dir, "store_readings"))
 
 
+def _with_day(readings: DataFrame) -> DataFrame:
+    """Stored readings as rows of the readings table."""
+    return readings.select("*", F.lit(None).cast("int").alias("position"), F.col("dataMessageGUID").alias("message_key"),
+                           F.to_date("messageDate").alias("message_day"))
+
+
 def store_from_tables(spark: SparkSession, data_dir: str, purpose: str) -> tuple[Store, str]:
-    """A store generation holding the data folder's stored tables; status tables start empty."""
+    """A store holding the data folder's stored tables; status tables start empty."""
     root = run_folder(spark, purpose)
     store = Store(spark, f"{root}/store")
     readings, sensors, types, labels = _store_tables(spark, data_dir)
-    store.append("sensors", sensors)
-    store.append("data_types", types)
-    store.append("plot_labels", labels)
-    store.append("readings", readings.withColumn("position", F.lit(None).cast("int"))
-                 .withColumn("message_day", F.to_date("messageDate")))
+    store.append_all({"sensors": sensors, "data_types": types, "plot_labels": labels, "readings": _with_day(readings)})
     return store.create(), root
 
 
-def _rewrite(store: Store, root: str, tables: dict[str, DataFrame]) -> Store:
-    """Write a new store generation: rewritten tables, the others copied."""
-    target = Store(store.spark, f"{root}/next")
-    for table in LOAD_ORDER:
-        target.append(table, tables.get(table, store.read(table)))
-    return target.create()
-
-
 def dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete surplus duplicates, keeping the lowest id; their status rows go too."""
     store, root = store_from_tables(spark, data_dir, "dedup_readings")
-    kept = ST.dedup_readings(store.read("readings"))
-    ids = kept.select("readingID", "message_day")
-    tables = {"readings": kept}
-    for t in ST.STATUS_TABLES:
-        tables[t] = store.read(t).join(ids, ["readingID", "message_day"], "left_semi")
-    nxt = _rewrite(store, root, tables)
-    return nxt.read("readings").select(*ST.READING_COLUMNS)
+    ST.remove_duplicates(store, f"{root}/stage")
+    return store.read("readings").select(*ST.READING_COLUMNS)
 
 
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the sensors without a name and every reading that refers to them."""
     store, root = store_from_tables(spark, data_dir, "cascade_delete")
-    sensors = store.read("sensors")
-    gone = sensors.where(F.col("sensorName").isNull()).select("sensorID")
-    kept_sensors, kept_readings = ST.cascade_delete_sensors(sensors, store.read("readings"), gone)
-    ids = kept_readings.select("readingID", "message_day")
-    tables = {"sensors": kept_sensors, "readings": kept_readings}
-    for t in ST.STATUS_TABLES:
-        tables[t] = store.read(t).join(ids, ["readingID", "message_day"], "left_semi")
-    return _rewrite(store, root, tables).read("readings").select(*ST.READING_COLUMNS)
+    ST.remove_sensors(store, store.read("sensors").where(F.col("sensorName").isNull()), f"{root}/stage")
+    return store.read("readings").select(*ST.READING_COLUMNS)
 
 
 def cascade_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge sensors whose names differ only in case or trailing space, rewriting readings."""
     store, root = store_from_tables(spark, data_dir, "cascade_update")
-    sensors = store.read("sensors")
-    key_map = ST.merge_name_variants(sensors)
-    new_sensors, new_readings = ST.cascade_update_sensors(sensors, store.read("readings"), key_map)
-    nxt = _rewrite(store, root, {"sensors": new_sensors, "readings": new_readings})
-    return nxt.read("readings").select(*ST.READING_COLUMNS)
+    ST.merge_names(store, ["sensors"], f"{root}/stage")
+    return store.read("readings").select(*ST.READING_COLUMNS)
+
+
+def repair_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge doubled names, set orphaned readings aside and remove repeated ones; returns the readings left."""
+    store, root = store_from_tables(spark, data_dir, "repair_store")
+    ST.repair(store, f"{root}/stage", f"{root}/quarantine")
+    return store.read("readings").select(*ST.READING_COLUMNS)
 
 
 def _ddl_type(dtype) -> str:
@@ -135,8 +122,7 @@ def manage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         "networks": sensors.select("networkID").distinct().withColumn("networkName", F.lit(None).cast("string")),
         "applications": sensors.select("applicationID").distinct()
         .withColumn("applicationName", F.lit(None).cast("string")),
-        "readings": readings.withColumn("position", F.lit(None).cast("int"))
-        .withColumn("message_day", F.to_date("messageDate")),
+        "readings": _with_day(readings),
     }
     for table in LOAD_ORDER:
         if table in sources:

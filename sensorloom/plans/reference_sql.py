@@ -403,7 +403,7 @@ CLIENT_HOST = ("CASE WHEN regexp_matches(event_xml, '<ClientHost>(.*?)</ClientHo
                "'&lt;', '<'), '&gt;', '>'), '&quot;', '\"'), '&apos;', ''''), '&amp;', '&')) "
                r"WHEN regexp_matches(event_xml, '<ClientHost\s*/>') THEN '' END")
 _ALLOWED = "(SELECT DISTINCT trim(ipAddress) AS a FROM ip_allowlist WHERE ipAddress IS NOT NULL)"
-_WILD = r"CASE WHEN strpos(client_host, '.') > 0 THEN regexp_extract(client_host, '^(.*)\.[^.]*$', 1) || '.*' END"
+_WILD = r"regexp_replace(client_host, '\.[^.]*\z', '') || '.*'"
 ALLOWLIST_MATCH = f"""
 SELECT event_id, client_host,
        (client_host IN (SELECT a FROM {_ALLOWED}) OR coalesce({_WILD} IN (SELECT a FROM {_ALLOWED}), false))
@@ -500,6 +500,67 @@ WHERE sensorID IN (SELECT sensorID FROM message_log GROUP BY sensorID HAVING cou
 GROUP BY sensorID, networkID
 """
 
+# Stores that already hold data.  Ids of new readings are those of the load.
+def _by_name(readings: str) -> str:
+    """Readings with the normalised names behind their ids."""
+    return f"""
+SELECT r.readingID, r.dataMessageGUID, {_name_key('s.sensorName')} AS sensor_key, {_name_key('t.dataType')} AS type_key,
+       {_name_key('l.plotLabel')} AS label_key, r.messageDate, r.rawData, r.dataValue, r.plotValue
+FROM {readings} r LEFT JOIN store_sensors s USING (sensorID) LEFT JOIN store_data_types t USING (dataTypeID)
+LEFT JOIN store_plot_labels l USING (plotLabelID)"""
+
+
+LOAD_INTO_STORE = f"""{_by_name('store_readings')}
+UNION ALL SELECT readingID, dataMessageGUID, {_name_key('sensorName')}, {_name_key('dataType')}, {_name_key('plotLabel')},
+       messageDate, rawData, dataValue, plotValue
+FROM ({INGEST_ENVELOPES}) WHERE dataMessageGUID IS NULL
+   OR dataMessageGUID NOT IN (SELECT dataMessageGUID FROM store_readings WHERE dataMessageGUID IS NOT NULL)
+"""
+_HISTORY_MESSAGES = f"""
+SELECT h.* REPLACE (CAST(h.signalStrength AS DOUBLE) AS signalStrength), h.battery AS batteryLevel, 'False' AS pendingChange,
+       s.SensorName AS sensorName, s.ApplicationID AS applicationID, g.NetworkID AS networkID
+FROM ({PULL_HISTORY}) h LEFT JOIN sensor_catalog s ON s.SensorID = h.sensorID LEFT JOIN gateway_catalog g ON g.GatewayID = h.gatewayID
+WHERE dataMessageGUID NOT IN (SELECT dataMessageGUID FROM store_readings WHERE dataMessageGUID IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY dataMessageGUID ORDER BY dump_file) = 1
+"""
+BACKFILL_FROM_HISTORY = (f"SELECT {LOADED} FROM ("
+                         + _with_id(f"SELECT {LONG_SELECT} FROM ({exploded('(' + repaired('(' + _HISTORY_MESSAGES + ')') + ')')})") + ")")
+
+
+def _smallest(table: str, key: str, name: str) -> str:
+    """Every id of a table with the smallest id of its normalised name; rows without a name keep theirs."""
+    return (f"(SELECT {key}, CASE WHEN {name} IS NULL THEN {key} ELSE min({key}) OVER (PARTITION BY {_name_key(name)}) END "
+            f"AS kept FROM {table})")
+
+
+REPAIR_STORE = f"""
+SELECT min(r.readingID) AS readingID, r.dataMessageGUID, s.kept AS sensorID, t.kept AS dataTypeID, l.kept AS plotLabelID,
+       r.messageDate, r.rawData, r.dataValue, r.plotValue
+FROM store_readings r JOIN {_smallest('store_sensors', 'sensorID', 'sensorName')} s USING (sensorID)
+JOIN {_smallest('store_data_types', 'dataTypeID', 'dataType')} t USING (dataTypeID)
+JOIN {_smallest('store_plot_labels', 'plotLabelID', 'plotLabel')} l USING (plotLabelID)
+GROUP BY ALL
+"""
+
+SIGNAL_BY_GATEWAY_HOUR = f"""
+SELECT gatewayID, CAST(hour(messageDate) AS INTEGER) AS hour_of_day, count(*) AS messages, {_mean('signalStrength')} AS mean_signal
+FROM ({first_copy('message_log')}) GROUP BY ALL
+"""
+_NUMBERS = f"""
+SELECT sensorID, plotLabels AS plotLabel, messageDate, log_id, position, CAST(dataValue AS DOUBLE) AS value
+FROM ({exploded('(' + repaired('(' + first_copy('message_log') + ')') + ')')})
+WHERE regexp_matches(dataValue, {DECIMAL_TEXT}) AND plotLabels <> '?g/m^3'
+"""
+STUCK_SENSORS = f"""
+SELECT sensorID, plotLabel, any_value(value) AS value, count(*) AS run_length, min(messageDate) AS run_start,
+       max(messageDate) AS run_end
+FROM (SELECT *, sum(starts) OVER (PARTITION BY sensorID, plotLabel ORDER BY messageDate, log_id, position) AS run
+      FROM (SELECT *, CASE WHEN value = lag(value) OVER (PARTITION BY sensorID, plotLabel ORDER BY messageDate, log_id, position)
+                           THEN 0 ELSE 1 END AS starts FROM ({_NUMBERS})))
+GROUP BY sensorID, plotLabel, run
+QUALIFY row_number() OVER (PARTITION BY sensorID, plotLabel ORDER BY count(*) DESC, run) = 1
+"""
+
 REFERENCE_SQL = {
     "sensor_renames": SENSOR_RENAMES,
     "sensor_network_moves": SENSOR_NETWORK_MOVES,
@@ -507,6 +568,11 @@ REFERENCE_SQL = {
     "backfill_from_table": BACKFILL_FROM_TABLE,
     "backfill_unrepaired": BACKFILL_UNREPAIRED,
     "ingest_envelopes": INGEST_ENVELOPES,
+    "load_into_store": LOAD_INTO_STORE,
+    "backfill_from_history": BACKFILL_FROM_HISTORY,
+    "repair_store": REPAIR_STORE,
+    "signal_by_gateway_hour": SIGNAL_BY_GATEWAY_HOUR,
+    "stuck_sensors": STUCK_SENSORS,
     "insert_readings": INSERT_READINGS,
     "insert_signal_status": INSERT_SIGNAL_STATUS,
     "insert_battery_status": INSERT_BATTERY_STATUS,

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql import types as T
 
 #: CSV settings shared by writers and readers so that values survive a round trip.
 CSV_OPTIONS = {
@@ -37,7 +37,7 @@ def _change_text(df: DataFrame, pattern: str, change: Callable[[Column], Column]
     """Change the text values that start with a backslash and match a pattern."""
     changed = {}
     for field in df.schema.fields:
-        if isinstance(field.dataType, StringType) and field.name not in keep:
+        if isinstance(field.dataType, T.StringType) and field.name not in keep:
             c = F.col(f"`{field.name.replace('`', '``')}`")
             changed[field.name] = F.when(c.startswith("\\") & c.rlike(pattern), change(c)).otherwise(c)
     return df.withColumns(changed) if changed else df

@@ -6,6 +6,9 @@ fact and the status tables are partitioned by the reading's message day, so a
 load only reads back the days it touches when it checks for rows already
 stored.  Appends are whole-job commits, and every key is deterministic, so a
 load that failed half-way is repaired by running it again.
+
+Beside the ten tables, ``messages`` records every message that was loaded: which
+copy of it came first, and what it said about its sensor.
 """
 
 from __future__ import annotations
@@ -28,17 +31,23 @@ LOAD_ORDER = DIMENSIONS + ["readings"] + STATUS_TABLES
 
 DAY = T.StructField("message_day", T.DateType(), True)
 
+#: When a copy of a message arrived: its push and its place there.  Nulls come first.
+ARRIVAL = S.struct(("received_at", S.TS), ("source_id", S.L), ("element", S.I))
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "networks": S.NETWORKS,
     "applications": S.APPLICATIONS,
     "sensors": S.SENSORS,
     "data_types": S.DATA_TYPES,
     "plot_labels": S.PLOT_LABELS,
-    "readings": T.StructType(S.READINGS.fields + [T.StructField("position", T.IntegerType(), True), DAY]),
+    "readings": T.StructType(S.READINGS.fields + [T.StructField("position", T.IntegerType(), True),
+                                                   T.StructField("message_key", T.StringType(), True), DAY]),
     "signal_status": T.StructType(S.SIGNAL_STATUS.fields + [DAY]),
     "battery_status": T.StructType(S.BATTERY_STATUS.fields + [DAY]),
     "pending_changes": T.StructType(S.PENDING_CHANGES.fields + [DAY]),
     "sensor_voltage": T.StructType(S.SENSOR_VOLTAGE.fields + [DAY]),
+    "messages": S.struct(("message_key", S.S), ("arrival", ARRIVAL), ("sensorName", S.S), ("applicationID", S.I),
+                         ("networkID", S.I), ("message_day", S.DT)),
 }
 
 #: Tables partitioned by message day.
@@ -95,6 +104,27 @@ class Store:
         """Append to several tables at once; use only for tables that do not depend on each other."""
         run_concurrently([(lambda t=t, df=df: self.append(t, df)) for t, df in tables.items()])
 
+    def replace(self, table: str, df: DataFrame, stage: str) -> None:
+        """Replace a whole dimension table; ``df`` may read the table itself, so it is staged first."""
+        df.select(*TABLE_SCHEMAS[table].fieldNames()).write.parquet(f"{stage}/{table}")
+        self._write(table, self.spark.read.parquet(f"{stage}/{table}"), "overwrite")
+
+    def replace_days(self, table: str, df: DataFrame, days: list, stage: str) -> None:
+        """Replace some days of a partitioned table by the rows of ``df``; other days stay untouched.
+
+        ``df`` holds nothing but rows of these days and may read the table itself.
+        """
+        schema = TABLE_SCHEMAS[table]
+        df.select(*schema.fieldNames()).write.parquet(f"{stage}/{table}")
+        rows = self.spark.read.schema(schema).parquet(f"{stage}/{table}")
+        (rows.hint("rebalance", "message_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("message_day").parquet(self.path(table)))
+        left = {r[0] for r in rows.select("message_day").distinct().collect()}
+        empty = self.spark.createDataFrame([], T.StructType([f for f in schema if f.name != "message_day"]))
+        for day in set(days) - left:
+            empty.write.mode("overwrite").parquet(
+                f"{self.path(table)}/message_day={day or '__HIVE_DEFAULT_PARTITION__'}")
+
     def _write(self, table: str, df: DataFrame, mode: str, spread: bool = True) -> None:
         if table in PARTITIONED and spread:
             # Rebalance by day: adaptive execution gathers each day's rows into

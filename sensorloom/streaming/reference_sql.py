@@ -31,15 +31,7 @@ SELECT DeviceGUID, metric, date_trunc('hour', ts) AS hour, {R._mean('VarValue')}
 FROM ({R.PARSED_POLLS}) GROUP BY ALL
 """
 
-_FIRST_THREE = "array_to_string(string_split(client_host, '.')[1:3], '.') || '.*'"
-STREAM_DENIED_ATTEMPTS = f"""
-SELECT client_host AS ipAddress, count(*) AS attempts
-FROM (SELECT {R.CLIENT_HOST} AS client_host FROM logon_events)
-WHERE client_host IS NOT NULL
-  AND client_host NOT IN (SELECT a FROM {R._ALLOWED})
-  AND {_FIRST_THREE} NOT IN (SELECT a FROM {R._ALLOWED})
-GROUP BY 1
-"""
+STREAM_DENIED_ATTEMPTS = R.COUNT_DENIED_ATTEMPTS
 
 STREAMING_SQL = {
     "stream_readings": STREAM_READINGS,

@@ -117,7 +117,7 @@ def test_client_host_tolerates_unescaped_text(spark):
 
 def test_subnet_wildcard(spark):
     df = spark.createDataFrame([("10.0.1.9",), ("<local machine>",), (None,)], "ip string")
-    assert [r[0] for r in df.select(C.subnet_wildcard("ip")).collect()] == ["10.0.1.*", None, None]
+    assert [r[0] for r in df.select(C.subnet_wildcard("ip")).collect()] == ["10.0.1.*", "<local machine>.*", None]
 
 
 def test_cast_to_store_rejects_bad_text(spark):

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
+import oracle
 from sensorloom import schemas as S
+from sensorloom.operators import envelopes as E
 from sensorloom.operators import messages as M
 from sensorloom.operators import store as ST
 from sensorloom.plans.tables import read_table
-from sensorloom.sinks.store import LOAD_ORDER, Store
+from sensorloom.sinks.store import LOAD_ORDER, STATUS_TABLES, Store
 
 
 def counts(store):
@@ -80,3 +83,69 @@ def test_cascade_delete_keeps_orphans(spark):
     kept_sensors, kept = ST.cascade_delete_sensors(sensors, readings, gone)
     assert sorted(r[0] for r in kept.select("readingID").collect()) == ["r2", "r3"]
     assert kept_sensors.count() == 1
+
+
+def _pushes(spark, rows):
+    """Landed pushes made up for the test: (push_id, hour received, [(guid, sensor, date, values, labels, battery), ...])."""
+    pushes = []
+    for push_id, hour, messages in rows:
+        body = {"gatewayMessage": {}, "sensorMessages": [
+            {"dataMessageGUID": guid, "sensorName": sensor, "applicationID": "7", "networkID": "71042", "messageDate": date,
+             "rawData": values, "dataValue": values, "dataType": "T", "plotValues": values, "plotLabels": labels,
+             "batteryLevel": battery, "signalStrength": "5", "pendingChange": "False", "voltage": "3"}
+            for guid, sensor, date, values, labels, battery in messages]}
+        pushes.append((push_id, dt.datetime(2024, 2, 1, hour), json.dumps(body)))
+    return spark.createDataFrame(pushes, S.ENVELOPES)
+
+
+def _content(store):
+    return oracle.bag(tuple(r) for r in ST.stored_long_readings(store).collect())
+
+
+def test_pushes_in_any_order_give_the_same_store(spark, scratch):
+    day = "2024-02-{:02d} 08:00:00".format
+    pushes = _pushes(spark, [
+        (1, 5, [("a", "Hall", day(3), "1|2", "Celsius|Dew", "90"), (None, "Hall", day(3), "7", "Celsius", "80")]),
+        # A later copy with another date, another name and more values.
+        (2, 6, [("a", "Hall 2", day(9), "5|6|7", "Celsius|Dew|Humidity", "10"), ("b", None, day(9), "3", "Celsius", None)]),
+        (3, 7, [("b", "Attic", day(2), "4", "Celsius", "50"), (None, "Hall", day(3), "7", "Celsius", "80"),
+                ("c", "Attic", "no date", "9", "Celsius", "50")])])
+    whole = Store(spark, f"{scratch}/whole").create()
+    added = ST.load_messages(whole, E.envelope_messages(pushes), f"{scratch}/stage")
+    expected = _content(whole)
+    assert sum(expected.values()) == 6 and added.select("readingID").distinct().count() == 6
+    for n, order in enumerate([(1, 2, 3), (3, 2, 1), (2, 3, 1, 2)]):
+        store = Store(spark, f"{scratch}/parts{n}").create()
+        for k, push in enumerate(order):
+            ST.load_messages(store, E.envelope_messages(pushes.where(F.col("push_id") == push)), f"{scratch}/stage{n}-{k}")
+        assert _content(store) == expected
+        assert all(store.read(t).count() == 6 for t in STATUS_TABLES)
+
+
+def test_status_rows_go_with_their_readings(spark, scratch):
+    day = "2024-02-{:02d} 08:00:00".format
+    pushes = _pushes(spark, [(1, 5, [("a", "Hall", day(3), "1|2", "Celsius|Dew", "90"), ("b", "Attic", day(4), "3", "Celsius", "80"),
+                                     ("c", "Hall", day(5), "4", "Celsius", "70"), ("d", "Attic", day(5), "5", "Celsius", "60")])])
+    store = Store(spark, f"{scratch}/store").create()
+    ST.load_messages(store, E.envelope_messages(pushes), f"{scratch}/stage")
+
+    def files(day):
+        return {r[0] for r in store.read("readings").where(F.col("message_day") == day).select(F.input_file_name()).collect()}
+
+    before = files("2024-02-04")
+    ST.remove_sensors(store, store.read("sensors").where("sensorName = 'Hall'"), f"{scratch}/removal")
+    assert {t: store.read(t).count() for t in ["readings", *STATUS_TABLES]} == dict.fromkeys(["readings", *STATUS_TABLES], 2)
+    assert sorted(r[0] for r in store.read("battery_status").select("batteryLevel").collect()) == [60, 80]
+    assert files("2024-02-04") == before and store.read("sensors").count() == 1
+
+
+def test_repair_leaves_nothing_to_repair(spark, data_root, scratch):
+    from sensorloom.plans.readout import store_from_tables
+
+    store, _ = store_from_tables(spark, f"{data_root}/sf0.001", "test_repair")
+    ST.repair(store, f"{scratch}/first", f"{scratch}/orphans")
+    once = oracle.bag(tuple(r) for r in store.read("readings").collect())
+    left = ST.check_constraints(*[store.read(t) for t in ("readings", "sensors", "data_types", "plot_labels")])
+    assert left.where("rule <> 'not_null'").count() == 0
+    ST.repair(store, f"{scratch}/second", f"{scratch}/orphans")
+    assert oracle.bag(tuple(r) for r in store.read("readings").collect()) == once

@@ -3,15 +3,23 @@
 from __future__ import annotations
 
 import bisect
+import datetime as dt
+import math
 import os
+import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorloom.functions import columns as C
 from sensorloom.operators import messages as M
-from sensorloom.plans import messages, readout
+from sensorloom.operators import prediction as P
+from sensorloom.operators import sensor_health as SH
+from sensorloom.plans import messages, readout, weather
 from sensorloom.plans.tables import read_table
+from sensorloom.sinks.wide import export_wide, read_wide
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +75,56 @@ def test_manage_tables_counts(spark, data_root):
     assert out["readings"][0] == read_table(spark, data_dir, "store_readings").count()
     assert out["sensors"][0] == read_table(spark, data_dir, "store_sensors").count()
     assert all(after == 0 for _, after in out.values())
+
+
+def test_wide_exports_with_other_columns_read_by_name(spark, scratch):
+    path, sensor = f"{scratch}/wide", T.StructField("sensorID", T.LongType())
+    first = spark.createDataFrame([(1, "a1", "b1"), (2, "a2", None)], "sensorID long, a string, b string")
+    export_wide(first, path, "sensorID")
+    export_wide(spark.createDataFrame([(2, "c2", "a3"), (3, "c3", "")], "sensorID long, c string, a string"), path, "sensorID")
+    found = read_wide(spark, path, sensor)
+    assert found.columns == ["a", "b", "c", "sensorID"]
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[3]) == [
+        ("a1", "b1", None, 1), ("a3", None, "c2", 2), ("", None, "c3", 3)]
+
+
+def test_battery_line_equals_least_squares(spark):
+    draw = random.Random(6)
+    start = dt.datetime(2024, 2, 1)
+    rows = [(k, f"g{k}", k % 4, start + dt.timedelta(seconds=draw.randrange(9_000_000)), draw.choice([None, *range(100)]))
+            for k in range(400)]
+    rows += [(900, "g1", 1, start, 5), (901, "one", 8, start, 50), (902, "two", 8, start, 40), (903, "none", 9, start, None)]
+    schema = "log_id long, dataMessageGUID string, sensorID long, messageDate timestamp_ntz, batteryLevel int"
+    log = spark.createDataFrame(rows, schema)
+    found = {r.sensorID: r for r in SH.battery_drain_rate(log).collect()}
+    for sensor in range(4):
+        own = [((t - start).total_seconds() / 86400, level, t) for _, _, s, t, level in rows[:400] if s == sensor and level is not None]
+        days, levels, times = zip(*own, strict=True)
+        slope, base = np.polyfit(days, levels, 1)
+        r = found[sensor]
+        assert (r.levels, r.last_level_at) == (len(own), max(times))
+        assert r.daily_change == pytest.approx(slope) and r.fitted_level == pytest.approx(base + slope * max(days))
+    assert (found[8].levels, found[8].daily_change, found[8].fitted_level) == (2, None, None)
+    assert (found[9].levels, found[9].last_level_at) == (0, None)
+    higher = SH.battery_drain_rate(log.withColumn("batteryLevel", F.col("batteryLevel") + 1000)).collect()
+    assert all(r.daily_change == pytest.approx(found[r.sensorID].daily_change, abs=1e-9) for r in higher)
+
+
+def test_expected_temperature_is_as_good_as_the_means(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    found = weather.predict_indoor_temperature(spark, data_dir).collect()
+    earlier = {(r.sensorID, r.hour) for r in found}
+    assert len(earlier) == len(found) and all(r.predicted is not None for r in found)
+    assert max(r.hour for r in found) - min(r.hour for r in found) < dt.timedelta(hours=168)
+
+
+def test_model_of_the_temperature_learns_the_weather(spark):
+    hours = [dt.datetime(2024, 3, 1) + dt.timedelta(hours=k) for k in range(800)]
+    outside = [10 + 8 * math.sin(k / 50) for k in range(800)]
+    indoor = [(s, h, 15.0 + s + 0.5 * o) for s in (1, 2) for h, o in zip(hours, outside, strict=True)] + [(3, hours[-1], 20.0)]
+    found = P.predict_last_hours(spark.createDataFrame(indoor, "sensorID long, hour timestamp_ntz, actual double"),
+                                 spark.createDataFrame([(h, o, None) for h, o in zip(hours, outside, strict=True)],
+                                                       "hour timestamp_ntz, temperature double, solar double"))
+    assert found.count() == 2 * 168 + 1 and found.where("predicted is null").isEmpty()
+    errors = P.errors(found).first()
+    assert errors.hours == 336 and errors.model_error < 0.2 * errors.mean_error
