@@ -99,7 +99,8 @@ def freeze(counts: pd.DataFrame) -> Model:
         code = np.zeros(len(parts), np.int64)
         for k in range(order, 0, -1):
             code = code * width + parts[:, k]
-        weight = np.bincount(code, n)
+        # Each language has the same say in which contexts are kept, however much text it has.
+        weight = np.bincount(code, n / np.bincount(lang, n)[lang])
         nodes = np.flatnonzero(weight)
         if len(nodes) > MAX_CONTEXTS:
             nodes = np.sort(nodes[np.argsort(-weight[nodes], kind="stable")[:MAX_CONTEXTS]])
@@ -124,9 +125,10 @@ def train(docs: DataFrame) -> Model | None:
     known = docs.where("lang is not null and length(text) > 0").select("lang", "text")
     counts = (known.mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram")
               .agg(F.sum("n").alias("n")))
-    # The model's size bounds what comes to the driver: whole contexts, most frequent first.
+    # The model's size bounds what comes to the driver: whole contexts, those with the largest shares of their languages first.
     context = F.shiftright("gram", 8)
-    kept = (counts.groupBy(context.alias("context")).agg(F.sum("n").alias("weight"))
+    total = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    kept = (counts.join(total, "lang").groupBy(context.alias("context")).agg(F.sum(F.col("n") / F.col("total")).alias("weight"))
             .orderBy(F.desc("weight"), "context").limit(4 * MAX_CONTEXTS))
     frame = counts.withColumn("context", context).join(F.broadcast(kept), "context").select("lang", "gram", "n").toPandas()
     return freeze(frame) if len(frame) else None

@@ -5,6 +5,9 @@ fractional rank says how far through its source it stands; sorting all rows by
 it interleaves the sources in proportion, and equal cuts of that order give
 shards whose sizes differ by one row at most.
 
+Each source starts at an offset of its own, so that small sources too spread over all
+shards instead of meeting in the middle.
+
 Ranks are counted in slices of the hash range and of the fractional rank, so no
 source, however large, is sorted in one task.
 
@@ -48,7 +51,8 @@ def assign_shards(rows: DataFrame, shards: int = SHARDS, stratum: str = "source"
     Needs a ``doc_id``; input columns named like the results are replaced.
     """
     rows = rows.drop("shard", "slot")
-    mixed = stage(rows.withColumn("stratum", F.col(stratum)).withColumn("dice", F.xxhash64(F.lit(seed), "doc_id")), "shards")
+    mixed = stage(rows.select(F.struct(*rows.columns).alias("row"), "doc_id", F.col(stratum).alias("stratum"),
+                              F.xxhash64(F.lit(seed), "doc_id").alias("dice")), "shards")
     count = mixed.count()
     slices = count // SLICE_ROWS + 1
 
@@ -57,13 +61,14 @@ def assign_shards(rows: DataFrame, shards: int = SHARDS, stratum: str = "source"
 
     ranked = _ranked(mixed.withColumn("slice", sliced(F.col("dice") / F.lit(2.0 ** 64) + 0.5)),
                      ["stratum"], ["dice", "doc_id"], "rank")
-    through = ranked.withColumn("through", (F.col("rank") + 0.5) / F.col("total")).drop("rank", "total")
+    offset = F.pmod(F.xxhash64(F.lit(seed), "stratum"), F.lit(1 << 20)) / F.lit(1 << 20)
+    through = ranked.withColumn("through", (F.col("rank") + offset) / F.col("total")).drop("rank", "total")
     placed = _ranked(through.withColumn("slice", sliced(F.col("through"))), [],
                      ["through", "stratum", "dice", "doc_id"], "at")
     shard = F.expr(f"(at * {shards}) div {max(count, 1)}")
     first = F.expr(f"(shard * {max(count, 1)} + {shards - 1}) div {shards}")
     return (placed.withColumn("shard", shard).withColumn("slot", F.col("at") - first)
-            .select(*rows.columns, F.col("shard").cast("int").alias("shard"), F.col("slot").cast("long").alias("slot")))
+            .select("row.*", F.col("shard").cast("int").alias("shard"), F.col("slot").cast("long").alias("slot")))
 
 
 def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:

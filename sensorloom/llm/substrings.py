@@ -21,7 +21,6 @@ bit for each back.  So a string that is common everywhere costs one entry a bloc
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,8 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.llm import text as T
-from sensorloom.llm.corpus import read, stage
-from sensorloom.session import run_folder
+from sensorloom.llm.corpus import read, stage, stage_in_place
 
 #: Bytes that must repeat.
 LENGTH = 400
@@ -61,17 +59,8 @@ def _lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def lay_out(docs: DataFrame) -> DataFrame:
-    """The corpus in blocks, stored by the task that wrote them, so that joins on ``part`` leave the text in place.
-
-    Spark shuffles a stored table anew if it has fewer buckets than a shuffle has partitions.
-    """
-    spark = docs.sparkSession
-    name = f"corpus_blocks_{uuid.uuid4().hex}"
-    blocks = docs.select("doc_id", "text").mapInArrow(_lay_out, BLOCKS)
-    (blocks.write.option("path", f"{run_folder(spark, 'substrings')}/blocks").option("compression", "zstd")
-     .bucketBy(max(docs.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions"))), "part")
-     .saveAsTable(name))
-    return spark.table(name)
+    """The corpus in blocks, stored by the task that wrote them, so that joins on ``part`` leave the text in place."""
+    return stage_in_place(docs.select("doc_id", "text").mapInArrow(_lay_out, BLOCKS), "part", "substrings")
 
 
 class Block:
@@ -225,6 +214,10 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
 
 
 def repeated_string_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document repeats elsewhere, and a checksum of what remains."""
+    """How much of every document repeats elsewhere, and what remains: its checksum and its text.
+
+    A character that a removal cuts in half shows as U+FFFD in the text; the checksum is that of the bytes.
+    """
     found = repeated_bytes(read(spark, data_dir, "documents"))
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
