@@ -46,13 +46,14 @@ MESSAGE_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-#: Exact decimal type used to add text numbers without rounding drift.
-EXACT = "decimal(38,18)"
+#: Exact decimal type used to add text numbers without rounding drift.  Its ten
+#: digits short of the widest type leave room for the sum.
+EXACT = "decimal(28,18)"
 
 #: Exact type for means of measurements of at most six decimals.  Its unscaled
 #: sums stay below 2**53, so the final conversion to double is exact and the
 #: mean is the correctly rounded quotient, whatever the partitioning.
-MEAN_EXACT = "decimal(38,6)"
+MEAN_EXACT = "decimal(28,6)"
 
 
 def col(c: str | Column) -> Column:

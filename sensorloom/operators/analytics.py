@@ -91,7 +91,7 @@ def approx_distinct_sensors_daily(messages: DataFrame, rsd: float = 0.01) -> Dat
 
 def approx_value_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Exact count and approximate median and 95th percentile of numeric values per label."""
-    v = C.decimal_value("dataValue").cast("double")
+    v = C.number_value("dataValue")
     q = F.percentile_approx(v, [0.5, 0.95], accuracy)
     return (readings.where(v.isNotNull()).groupBy("plotLabel")
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))

@@ -45,8 +45,14 @@ def preview(df: DataFrame, n: int = 1000) -> DataFrame:
 
 
 def sum_numbers(c: str | Column) -> Column:
-    """Sum of the values whose text reads as a decimal number; null when none does."""
-    return F.sum(C.decimal_value(c)).cast("double")
+    """Sum of the values whose text reads as a decimal number; null when none does.
+
+    Numbers of over ten digits before the point are added as doubles, all others exactly.
+    """
+    value = C.decimal_value(c)
+    exact = F.sum(value).cast("double")
+    longer = F.sum(F.when(value.isNull(), C.number_value(c)))
+    return F.coalesce(exact + longer, exact, longer)
 
 
 def pivot_measurands(long: DataFrame, index: Sequence[str], key: str, keys: Sequence[str],

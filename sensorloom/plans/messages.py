@@ -11,6 +11,7 @@ from sensorloom.functions import columns as C
 from sensorloom.operators import analytics as A
 from sensorloom.operators import messages as M
 from sensorloom.operators import reports as R
+from sensorloom.operators import rooms
 from sensorloom.operators import sensor_health as SH
 from sensorloom.plans.tables import read_table
 from sensorloom.session import run_folder
@@ -230,3 +231,9 @@ def battery_drain_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest unchanged run of each sensor's measurands, to find frozen sensors."""
     return SH.stuck_sensors(_log(spark, data_dir))
+
+
+def poor_air_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When fine dust stayed above the health guideline, as spans of each air-quality sensor."""
+    readings = M.legacy_readings(_log(spark, data_dir), extra=["sensorID"])
+    return rooms.poor_air_episodes(readings.where("plotLabel = 'PM2.5'"))

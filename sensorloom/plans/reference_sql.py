@@ -560,8 +560,26 @@ FROM (SELECT *, sum(starts) OVER (PARTITION BY sensorID, plotLabel ORDER BY mess
 GROUP BY sensorID, plotLabel, run
 QUALIFY row_number() OVER (PARTITION BY sensorID, plotLabel ORDER BY count(*) DESC, run) = 1
 """
+_DUST_MEANS = f"""
+SELECT *, sum(value) OVER last_day AS total, sum(n) OVER last_day AS m
+FROM (SELECT sensorID, messageDate AS t, sum(CAST(dataValue AS DECIMAL(28,18))) AS value, count(*) AS n
+      FROM ({exploded('(' + repaired('(' + first_copy('(SELECT * FROM message_log WHERE networkID = 71042)') + ')') + ')')})
+      WHERE regexp_matches(dataValue, {DECIMAL_TEXT}) AND plotLabels = 'PM2.5' AND messageDate IS NOT NULL GROUP BY ALL)
+WINDOW last_day AS (PARTITION BY sensorID ORDER BY t RANGE BETWEEN INTERVAL 86399999999 MICROSECONDS PRECEDING AND CURRENT ROW)
+"""
+POOR_AIR_EPISODES = f"""
+SELECT sensorID, min(t) AS episode_start, max(t) AS episode_end, CAST(sum(n) AS BIGINT) AS readings,
+       max(CAST(total AS DOUBLE) / m) AS peak_mean
+FROM (SELECT *, sum(new) OVER (PARTITION BY sensorID ORDER BY t) AS episode
+      FROM (SELECT *, total > 15 * m AS poor,
+                   CASE WHEN lag(total > 15 * m) OVER (PARTITION BY sensorID ORDER BY t)
+                             AND t - lag(t) OVER (PARTITION BY sensorID ORDER BY t) <= INTERVAL 24 HOURS THEN 0 ELSE 1 END AS new
+            FROM ({_DUST_MEANS})))
+WHERE poor GROUP BY sensorID, episode
+"""
 
 REFERENCE_SQL = {
+    "poor_air_episodes": POOR_AIR_EPISODES,
     "sensor_renames": SENSOR_RENAMES,
     "sensor_network_moves": SENSOR_NETWORK_MOVES,
     "quarantine_report": QUARANTINE_REPORT,

@@ -9,6 +9,7 @@ from sensorloom.functions import columns as C
 from sensorloom.operators import analytics as A
 from sensorloom.operators import messages as M
 from sensorloom.operators import prediction as P
+from sensorloom.operators import rooms as R
 from sensorloom.operators import timeseries as TS
 from sensorloom.plans.tables import read_table
 from sensorloom.session import run_folder
@@ -60,18 +61,33 @@ def indoor_outdoor_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return indoor.join(outdoor, "hour", "full").select("hour", "indoor_celsius", "outdoor_celsius")
 
 
+def _indoor_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean temperature per sensor and hour as (sensorID, hour, actual)."""
+    log = read_table(spark, data_dir, "message_log")
+    readings = M.legacy_readings(log, extra=["sensorID"]).where("plotLabel = 'Celsius'")
+    return readings.groupBy("sensorID", C.hour_floor("messageDate").alias("hour")).agg(
+        C.exact_mean(C.number_value("dataValue")).alias("actual")).where("actual is not null")
+
+
+def thermal_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly and how many hours later each room follows the outdoor temperature, to find poor insulation."""
+    return R.thermal_lag(_indoor_hours(spark, data_dir), indoor_outdoor_hourly(spark, data_dir))
+
+
+def calibration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature sensors that drift away from all others, to recalibrate or replace them."""
+    root = run_folder(spark, "calibration_drift")
+    return R.calibration_drift(saved(_indoor_hours(spark, data_dir), f"{root}/indoor"))
+
+
 def predict_indoor_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected and measured temperature of every sensor in the last week, to show rooms that depart from it.
 
     The error of the model is saved beside that of the sensors' plain means.
     """
     root = run_folder(spark, "predict_indoor_temperature")
-    log = read_table(spark, data_dir, "message_log")
-    readings = M.legacy_readings(log, extra=["sensorID"]).where("plotLabel = 'Celsius'")
-    indoor = readings.groupBy("sensorID", C.hour_floor("messageDate").alias("hour")).agg(
-        C.exact_mean(C.number_value("dataValue")).alias("actual")).where("actual is not null")
     weather = TS.parsed_polls(_polls(spark, data_dir)).groupBy(C.hour_floor("ts").alias("hour")).pivot(
         "metric", P.WEATHER).agg(F.avg("VarValue"))
-    found = saved(P.predict_last_hours(saved(indoor, f"{root}/indoor"), weather), f"{root}/rows")
+    found = saved(P.predict_last_hours(saved(_indoor_hours(spark, data_dir), f"{root}/indoor"), weather), f"{root}/rows")
     P.errors(found).write.parquet(f"{root}/errors")
     return found.select("sensorID", "hour", "actual", "predicted")

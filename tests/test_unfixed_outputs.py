@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from sensorloom.functions import columns as C
 from sensorloom.operators import messages as M
 from sensorloom.operators import prediction as P
+from sensorloom.operators import reports, rooms
 from sensorloom.operators import sensor_health as SH
 from sensorloom.plans import messages, readout, weather
 from sensorloom.plans.tables import read_table
@@ -128,3 +129,56 @@ def test_model_of_the_temperature_learns_the_weather(spark):
     assert found.count() == 2 * 168 + 1 and found.where("predicted is null").isEmpty()
     errors = P.errors(found).first()
     assert errors.hours == 336 and errors.model_error < 0.2 * errors.mean_error
+
+
+def made_rooms(hours: int = 300) -> tuple[list[tuple], list[tuple]]:
+    """Made-up hourly outdoor values with gaps, and rooms that follow them three hours later."""
+    start, draw = dt.datetime(2024, 2, 1), np.random.default_rng(3)
+    outside = {k: 10 + 8 * math.sin(k / 4) + draw.normal() for k in range(hours)}
+    rooms = [(s, start + dt.timedelta(hours=k), 20 + s + 0.3 * outside[k - 3] + 0.002 * s * k)
+             for s in range(4) for k in range(3, hours) if (k + s) % 7]
+    rooms += [(8, start, 20.0), (9, start + dt.timedelta(days=900), 21.0)] + [(7, start + dt.timedelta(hours=k), 19.0) for k in range(9)]
+    return rooms, [(start + dt.timedelta(hours=k), None if k % 11 == 0 else v) for k, v in outside.items()]
+
+
+def test_rooms_follow_the_weather(spark):
+    indoor, outdoor = made_rooms()
+    inside = spark.createDataFrame(indoor, "sensorID long, hour timestamp_ntz, actual double")
+    outside = spark.createDataFrame(outdoor, "hour timestamp_ntz, outdoor_celsius double")
+    found = {(r.sensorID, r.lag_hours): r for r in rooms.thermal_lag(inside, outside).collect()}
+    assert len(found) == 7 * 25
+    known = {h: v for h, v in outdoor if v is not None}
+    for (sensor, lag), r in found.items():
+        pairs = [(v, known[h - dt.timedelta(hours=lag)]) for s, h, v in indoor
+                 if s == sensor and h - dt.timedelta(hours=lag) in known]
+        assert r.pairs == len(pairs)
+        if sensor < 4:
+            assert r.correlation == pytest.approx(np.corrcoef(*zip(*pairs, strict=True))[0, 1])
+        else:
+            assert r.correlation is None
+    assert max(range(25), key=lambda lag: found[0, lag].correlation) == 3
+    fahrenheit = rooms.thermal_lag(inside.withColumn("actual", F.col("actual") * 1.8 + 32), outside).collect()
+    assert all(r.correlation == pytest.approx(found[r.sensorID, r.lag_hours].correlation) for r in fahrenheit)
+
+
+def test_drift_is_measured_against_the_median(spark):
+    indoor, _ = made_rooms()
+    inside = spark.createDataFrame(indoor, "sensorID long, hour timestamp_ntz, actual double")
+    found = {r.sensorID: r for r in rooms.calibration_drift(inside).collect()}
+    norms = {h: np.median([v for _, other, v in indoor if other == h]) for h in {h for _, h, _ in indoor}}
+    for sensor, r in found.items():
+        gaps = [((h - dt.datetime(2024, 2, 1)).total_seconds() / 86400 / 30, v - norms[h]) for s, h, v in indoor if s == sensor]
+        assert r.hours == len(gaps) and r.mean_gap == pytest.approx(np.mean([g for _, g in gaps]), abs=1e-9)
+        if len(gaps) > 1:
+            assert r.monthly_drift == pytest.approx(np.polyfit(*zip(*gaps, strict=True), 1)[0], abs=1e-6)
+        else:
+            assert r.monthly_drift is None
+
+
+def test_long_numbers_are_added_and_averaged(spark):
+    rows = [("a", "1" + "0" * 20), ("b", "9" * 20), ("b", "9" * 20), ("c", "0.1"), ("c", "0.2"), ("d", "x"), ("e", "1" + "0" * 32),
+            ("e", "1" + "0" * 32)]
+    df = spark.createDataFrame(rows, "k string, v string").groupBy("k").agg(
+        reports.sum_numbers("v").alias("total"), C.exact_mean(C.number_value("v")).alias("mean"))
+    found = {r.k: (r.total, r.mean) for r in df.collect()}
+    assert found == {"a": (1e20, 1e20), "b": (2e20, 1e20), "c": (0.3, 0.3 / 2), "d": (None, None), "e": (2e32, 1e32)}
