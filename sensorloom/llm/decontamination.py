@@ -17,6 +17,7 @@ document, so a benchmark of any size gives the same result.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.llm import text as T
-from sensorloom.llm.corpus import read
+from sensorloom.llm.corpus import read, stage
 
 WINDOW_WORDS = 13
 #: A document is contaminated when hits cover at least one word in so many.
@@ -153,20 +154,24 @@ def benchmark_parts(benchmark: DataFrame, part_bytes: int = PART_BYTES) -> Itera
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """Word ranges of every document that repeat a benchmark window, and the items they come from.
 
-    One row per document; needs a ``doc_id`` that names each document once when
-    the benchmark takes more than one part.
+    One row for each row of ``docs``, whether or not its ``doc_id`` is null or repeated.
+    A benchmark of several parts takes a pass over the documents for each, and only one part is in memory at a time.
     """
-    passes = [_scan(docs, part) for part in benchmark_parts(benchmark, part_bytes)]
-    if len(passes) == 1:
-        return passes[0]
-    every = passes[0]
-    for more in passes[1:]:
-        every = every.unionByName(more)
-    together = every.groupBy("doc_id").agg(
+    parts = benchmark_parts(benchmark, part_bytes)
+    part, following = next(parts), next(parts, None)
+    if following is None:
+        return _scan(docs, part)
+    numbered = stage(docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()), "decontamination")
+    rows = numbered.select(F.col("row").alias("doc_id"), "text")
+    every = stage(_scan(rows, part), "decontamination")
+    for part in itertools.chain([following], parts):
+        every = every.unionByName(stage(_scan(rows, part).where("size(items) > 0 or size(hit_starts) > 0"), "decontamination"))
+    together = every.groupBy(F.col("doc_id").alias("row")).agg(
         F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hit_starts")).alias("hit_starts"),
         F.flatten(F.collect_list("hit_ends")).alias("hit_ends"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-    return together.mapInArrow(_merge_ranges, HITS)
+    named = numbered.select("row", "doc_id").join(together, "row")
+    return named.select("doc_id", "n_words", "hit_starts", "hit_ends", "items").mapInArrow(_merge_ranges, HITS)
 
 
 def judge(hits: DataFrame) -> DataFrame:

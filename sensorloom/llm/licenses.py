@@ -228,10 +228,12 @@ def detect(words: bytes) -> list[tuple[str, int, int, float]]:
 
 def places(words: bytes, phrase: bytes) -> list[int]:
     """The word numbers at which the phrase starts."""
-    found, at, wanted = [], words.find(b" " + phrase + b" "), b" " + phrase + b" "
+    found, wanted = [], b" " + phrase + b" "
+    number, counted, at = 0, 0, words.find(wanted)
     while at >= 0:
-        found.append(words.count(b" ", 0, at))
-        at = words.find(wanted, at + 1)
+        number += words.count(b" ", counted, at)
+        found.append(number)
+        counted, at = at, words.find(wanted, at + 1)
     return found
 
 

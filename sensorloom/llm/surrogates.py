@@ -20,8 +20,10 @@ attempts are drawn until all are distinct.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import re
+import secrets
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 
 from sensorloom.llm.corpus import read, stage
 
-#: Session setting that holds the secret key.
+#: Session setting that holds the secret key.  Without it, each application draws its own.
 KEY_SETTING = "sensorloom.surrogate.key"
 
 #: Forms of address before a name, by gender.
@@ -38,7 +40,7 @@ TITLES = {"m": "Mr|Sir|Herr|Monsieur|Señor|Sr|Господин", "f": "Mrs|Ms|M
 _NAME = r"\.? +(?P<{}>[A-ZÀ-ÞА-Я][\w'-]+(?: [A-ZÀ-ÞА-Я][\w'-]+){{0,2}})"
 _GAP = r"[^\w\n]{1,6}"
 ENTITIES = re.compile("|".join([
-    r"(?P<mail>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)",
+    r"(?P<mail>(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+)",
     r"(?P<secret>(?<!\w)(?=[A-Fa-f]*\d)[0-9A-Fa-f]{32,}(?!\w)|(?<!\w)(?:AKIA|ghp_|sk-)\w{16,})",
     r"(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))",
     rf"(?P<phone>\+\d{{1,3}}{_GAP}\d{{2,4}}{_GAP}\d{{2,4}}(?:{_GAP}\d{{2,4}}){{1,2}}(?!\d)|\+\d{{8,15}}(?!\d))",
@@ -48,6 +50,9 @@ ENTITIES = re.compile("|".join([
 #: Every pattern needs a digit, an at sign or a form of address.
 _HINT = re.compile(r"[0-9@]|\b(?:" + "|".join(TITLES.values()) + r")\b")
 
+#: Column that carries the later attempts of a document's entities.
+RETRIES = "_surrogate_retries"
+
 #: A word with its hyphens and apostrophes, and the ending that is no part of a name.
 _WORD = re.compile(r"\w[\w'-]*")
 _POSSESSIVE = re.compile(r"(?:'s|['-]+)$", re.IGNORECASE)
@@ -65,10 +70,12 @@ def entities(text: str) -> list[tuple[int, int, str]]:
     found = list(_marked(text))
     names: dict[str, str] = {}
     for a, b, kind in found:
-        if kind in ("m", "f", "s"):
-            names.setdefault(text[a:b].lower(), kind)
+        if kind in ("m", "f", "s") and names.get(text[a:b].lower(), "s") == "s":
+            names[text[a:b].lower()] = kind
     if not names:
         return found
+    # A first name alone after a form of address looks like a surname.
+    found = [(a, b, names[text[a:b].lower()] if kind == "s" else kind) for a, b, kind in found]
     more, k = [], 0
     for m in _WORD.finditer(text):
         whole = _POSSESSIVE.sub("", m[0])
@@ -198,17 +205,17 @@ def settle(found: DataFrame, key: str) -> DataFrame:
 
 def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """The documents with every entity in ``text`` replaced; adds ``n_entities``."""
-    docs = docs.drop("n_entities", "retries")
+    docs = docs.drop("n_entities")
     found = stage(docs.select("doc_id", "text").mapInArrow(_find, "doc_id long, kind string, value string"), "surrogates")
     retries = found.join(settle(found, key), ["kind", "value"]).groupBy("doc_id").agg(
-        F.collect_set(F.struct("kind", "value", "attempt")).alias("retries"))
+        F.collect_set(F.struct("kind", "value", "attempt")).alias(RETRIES))
     names = docs.columns
     schema = docs.withColumn("n_entities", F.lit(0).cast("long")).schema
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts = [], []
-            for text, again in zip(batch.column("text"), batch.column("retries").to_pylist(), strict=True):
+            for text, again in zip(batch.column("text"), batch.column(RETRIES).to_pylist(), strict=True):
                 text = text.as_py()
                 attempts = {(r["kind"], r["value"]): r["attempt"] for r in again or ()}
                 new, n = (None, 0) if text is None else replace(text, key, attempts)
@@ -218,10 +225,19 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
                 "text": pa.array(texts, batch.schema.field("text").type), "n_entities": pa.array(counts, pa.int64())}
             yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.join(stage(retries, "surrogates"), "doc_id", "left").select(*docs.columns, "retries").mapInArrow(rewrite, schema)
+    return docs.join(stage(retries, "surrogates"), "doc_id", "left").select(*docs.columns, RETRIES).mapInArrow(rewrite, schema)
+
+
+@functools.cache
+def _drawn_key(application: str) -> str:
+    return secrets.token_hex(32)
 
 
 def private_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with surrogates in place of personal data."""
+    """Every document with surrogates in place of personal data.
+
+    Set ``KEY_SETTING`` to get the same surrogates in every application.
+    """
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    return with_surrogates(docs, spark.conf.get(KEY_SETTING, "sensorloom"))
+    key = spark.conf.get(KEY_SETTING, None) or _drawn_key(spark.sparkContext.applicationId)
+    return with_surrogates(docs, key)
