@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sensorloom.llm import (
     corpus, decontamination, language, licenses, line_frequency, near_duplicates, pieces, quality, sharding, substrings,
@@ -113,6 +114,14 @@ def test_repeated_strings_equal_brute_force(docs, empty):
     assert substrings.repeated_bytes(empty).count() == 0
 
 
+def test_blocks_of_one_task_are_stored_apart(spark):
+    corpus.prepare(spark)
+    # Each text made up here is longer than a block.
+    docs = spark.range(12, numPartitions=1).selectExpr("id as doc_id", "repeat(cast(id as string), 2200000) as text")
+    files = substrings.lay_out(docs).groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in files) == 12 and max(r["count"] for r in files) < 6
+
+
 def test_cover_has_every_difference():
     assert {(a - b) % substrings.PERIOD for a in substrings.COVER for b in substrings.COVER} == set(range(substrings.PERIOD))
 
