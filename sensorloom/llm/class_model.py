@@ -52,13 +52,13 @@ RANGE_WORDS = 2_000_000
 #: Share of the class model in the mixture with the unigram model.
 CLASS_SHARE = 0.95
 
-BLOCKS = "part int, block int, doc_ids array<long>, trained array<boolean>, ends array<int>, words array<long>, tokens binary"
+BLOCKS = "block long, doc_ids array<long>, trained array<boolean>, ends array<int>, words array<long>, tokens binary"
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of texts, each as places in a list of the block's distinct words."""
-    part, block = TaskContext.get().partitionId(), 0
+    block = TaskContext.get().partitionId() << 32
     for batch in batches:
         for lo, hi, *_ in T.blocks(batch.column("text"), BLOCK_BYTES):
             rows, hashes, sizes = batch.slice(lo, hi - lo), [], []
@@ -69,12 +69,12 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sizes.append(np.diff(first) + 1)
             words, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([part], pa.int32()), pa.array([block], pa.int32()),
+                [pa.array([block], pa.int64()),
                  *(pa.array([rows.column(c).to_pylist()], pa.list_(kind))
                    for c, kind in (("doc_id", pa.int64()), ("trained", pa.bool_()))),
                  pa.array([np.cumsum(np.concatenate(sizes))], pa.list_(pa.int32())),
                  pa.array([words.view(np.int64)], pa.list_(pa.int64())), pa.array([tokens.astype(np.int32).tobytes()])],
-                ["part", "block", "doc_ids", "trained", "ends", "words", "tokens"])
+                ["block", "doc_ids", "trained", "ends", "words", "tokens"])
             block += 1
 
 
@@ -93,7 +93,7 @@ class Block:
         self.tokens = np.frombuffer(row["tokens"].as_buffer(), np.int32)
         self.sizes = np.diff(self.ends, prepend=0)
         self.trained = np.repeat(row["trained"].values.to_numpy(zero_copy_only=False).astype(bool), self.sizes)
-        self.home = {"part": row["part"].as_py(), "block": row["block"].as_py()}
+        self.number = row["block"].as_py()
         if "counts" in row:
             lent = sorted(row["counts"].values.to_pylist(), key=lambda r: r["range"])
             self.counts = np.concatenate([np.frombuffer(r["total"], np.int64) for r in lent])
@@ -108,11 +108,10 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
 
 
 def _lend(blocks: DataFrame, name: str, values: DataFrame) -> DataFrame:
-    """Give every block its rows of ``values``; only they are shuffled, by the part that stored the block."""
-    columns = [c for c in values.columns if c != "part"]
-    together = values.groupBy("part").agg(F.collect_list(F.struct(*columns)).alias(name))
-    return blocks.join(together.hint("shuffle_hash"), "part", "left").withColumn(
-        name, F.filter(name, lambda x: x["block"] == F.col("block")))
+    """Give every block its rows of ``values``; only they are shuffled."""
+    columns = [c for c in values.columns if c != "block"]
+    together = values.groupBy("block").agg(F.collect_list(F.struct(*columns)).alias(name))
+    return blocks.join(together.hint("shuffle_hash"), "block", "left")
 
 
 def _add_up(table: pa.Table) -> pa.Table:
@@ -124,7 +123,7 @@ def _add_up(table: pa.Table) -> pa.Table:
     # The range's own totals stand in its first row.
     first = np.arange(len(table)) == 0
     return pa.table({
-        "part": table["part"], "block": table["block"], "range": table["range"],
+        "block": table["block"], "range": table["range"],
         "total": pa.array([t.tobytes() for t in np.split(total[places], ends[:-1])], pa.binary()),
         "n_words": first * np.count_nonzero(total), "n_tokens": first * total.sum()})
 
@@ -140,13 +139,13 @@ def count_words(blocks: DataFrame) -> tuple[DataFrame, int, int]:
             n = np.bincount(block.tokens[block.trained], minlength=len(block.words)).astype(np.int32)
             cuts = np.concatenate([[0], np.searchsorted(block.words.view(np.uint64), bounds), [len(n)]]).astype(np.int32)
             yield pa.RecordBatch.from_pydict({
-                "range": pa.array(range(ranges), pa.int32()), **{k: pa.array([v] * ranges, pa.int32()) for k, v in block.home.items()},
+                "range": pa.array(range(ranges), pa.int32()), "block": pa.array([block.number] * ranges, pa.int64()),
                 "words": pa.ListArray.from_arrays(cuts, pa.array(block.words)), "n": pa.ListArray.from_arrays(cuts, pa.array(n))})
 
-    totals = stage(blocks.mapInArrow(send, "range int, part int, block int, words array<long>, n array<int>").groupBy("range")
-                   .applyInArrow(_add_up, "part int, block int, range int, total binary, n_words long, n_tokens long"), "class-model")
+    totals = stage(blocks.mapInArrow(send, "range int, block long, words array<long>, n array<int>").groupBy("range")
+                   .applyInArrow(_add_up, "block long, range int, total binary, n_words long, n_tokens long"), "class-model")
     n_words, n_tokens = totals.agg(F.coalesce(F.sum("n_words"), F.lit(0)), F.coalesce(F.sum("n_tokens"), F.lit(0))).first()
-    return totals.select("part", "block", "range", "total"), n_words, n_tokens
+    return totals.select("block", "range", "total"), n_words, n_tokens
 
 
 def count_pairs(counted: DataFrame, frequent: int) -> DataFrame:
@@ -239,7 +238,7 @@ def score_texts(docs: DataFrame, trained: Column) -> DataFrame:
     of a unigram model with one added occurrence for every word.
     """
     marked = docs.select("doc_id", "text", F.coalesce(trained, F.lit(False)).alias("trained"))
-    blocks = stage_in_place(marked.mapInArrow(_encode, BLOCKS), "part", "class-model")
+    blocks = stage_in_place(marked.mapInArrow(_encode, BLOCKS), "block", "class-model")
     counts, n_words, n_all = count_words(blocks)
     counted = _lend(blocks, "counts", counts)
     frequent = max(OCCURRENCES, int(n_all * FREQUENT_SHARE))

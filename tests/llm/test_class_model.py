@@ -57,3 +57,14 @@ def test_chances_of_short_texts_stay_below_one(spark, docs):
 def test_without_training_or_rows(docs):
     assert class_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
     assert all(r.base_score == 0 and r.n_known == 0 for r in class_model.score_texts(docs, F.lit(None)).collect())
+
+
+def test_blocks_get_only_their_own_counts(spark):
+    corpus.prepare(spark)
+    # Made-up texts, each longer than a block.
+    docs = spark.range(6, numPartitions=1).selectExpr("id as doc_id", "repeat(concat('w', id, ' '), 1500000) as text", "true as trained")
+    blocks = corpus.stage_in_place(docs.mapInArrow(class_model._encode, class_model.BLOCKS), "block", "class-model")
+    lent = class_model._lend(blocks, "counts", class_model.count_words(blocks)[0])
+    assert [r.n for r in lent.select(F.size("counts").alias("n")).collect()] == [1] * 6
+    assert lent.select("block").distinct().count() == 6
+    assert "Exchange" not in blocks.groupBy("block").count()._jdf.queryExecution().executedPlan().toString()
