@@ -6,14 +6,13 @@ minhash groups, A and B.  The key of hash table (i, j) pairs group i of A with
 group j of B, so ``GROUPS`` squared tables need only twice ``GROUPS`` groups.
 A class enters only tables for which both of its groups occur elsewhere too.
 
-Within a table, classes are compared with a few leaders only, which joins most of a
-group of copies into one component.  Classes that then still share a table with other
-components enter new tables, many for each class, whose longer keys split large groups;
-there they are compared with new leaders, one component standing as good a chance as
-another.  This is repeated with longer keys yet.  So the comparisons grow with the
-number of classes and not with its square, and a similar pair that no chain of links
-joins has to be missed in every table of every round.  Each candidate is confirmed on
-the full shingle sets.
+Within a table, classes are first compared with a few leaders, which joins most of a
+group of copies into one component.  Those that still share a table with other components
+are compared with leaders of these, and at last every remaining pair of a table whose
+classes are in different components is compared.  So no pair of a table is left out but
+those that are joined already.  The last two steps go by sketches first: a few bits for
+each class, from which follows how many shingles two sets differ in at least.  Pairs that
+differ in too many are no links; all others are confirmed on the full shingle sets.
 
 - A text of one to four words is one shingle; without words, or null, it has an
   empty set and is linked with nothing.
@@ -40,14 +39,16 @@ MIN_PERCENT = 75
 GROUPS, GROUP_HASHES = 10, 2
 #: Classes of each table with which all others of the table are compared first.
 LEADERS = 4
-#: Minhash groups in a key of each further round, and keys that a class gets there.
-LONGER_KEYS, KEYS = [3, 4, 5], 32
+#: 64-bit words of a class's sketch.
+SKETCH_WORDS = 16
 #: 64-bit words of the bit table that spares unwanted texts a shuffle.
 FILTER_WORDS = 1 << 17
 
 _MULTIPLIERS = np.random.default_rng(11).integers(0, 1 << 63, 2 * GROUPS * GROUP_HASHES, dtype=np.uint64) * np.uint64(
     2) + np.uint64(1)
 
+SKETCH = [f"bits_{k}" for k in range(SKETCH_WORDS)]
+SETS = "node long, shingles array<long>, size long, " + ", ".join(f"{b} long" for b in SKETCH)
 SIGNATURE = "doc_id long, n_shingles long, set_id binary, groups array<long>"
 
 
@@ -101,14 +102,30 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.ListArray.from_arrays(ends, flat)], ["doc_id", "n_shingles", "set_id", "groups"])
 
 
+def sketches(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A row of bits for each set: whether an odd number of its hashes falls on the bit.
+
+    Each element that only one of two sets has changes one bit, so sets differ in at
+    least as many elements as their sketches differ in bits.
+    """
+    place = T.mix(hashes) % np.uint64(64 * SKETCH_WORDS)
+    bit, word = np.uint64(1) << (place % np.uint64(64)), place // np.uint64(64)
+    found, some = np.zeros((len(first) - 1, SKETCH_WORDS), np.uint64), np.diff(first) > 0
+    if some.any():
+        for k in range(SKETCH_WORDS):
+            found[some, k] = np.bitwise_xor.reduceat(np.where(word == k, bit, np.uint64(0)), first[:-1][some])
+    return found
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        at = 0
         for lo, hi, data, bounds in T.blocks(batch.column("text")):
             hashes, first = shingles(data, bounds)
             sets = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(hashes.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("node").slice(lo, hi - lo), sets], ["node", "shingles"])
-            at = hi
+            bits = sketches(hashes, first).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node").slice(lo, hi - lo), sets, pa.array(np.diff(first)), *(pa.array(b) for b in bits.T.copy())],
+                ["node", "shingles", "size", *SKETCH])
 
 
 def table_keys(classes: DataFrame) -> DataFrame:
@@ -147,25 +164,35 @@ def confirm(pairs: DataFrame, sets: DataFrame, min_percent: int = MIN_PERCENT) -
     return both.where(f"100 * n >= {min_percent} * (size(left) + size(right) - n)").select("a", "b")
 
 
-def further_pairs(classes: DataFrame, entries: DataFrame, linked: DataFrame, key_groups: int) -> DataFrame:
-    """Distinct pairs of a class and a leader from another component, in tables with keys of ``key_groups`` groups.
+def unjoined_entries(entries: DataFrame, linked: DataFrame, sets: DataFrame) -> DataFrame:
+    """The entries of tables that hold several components, with component, size and sketch of each class."""
+    named = entries.join(linked, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    mixed = (named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("key"))
+    return named.join(mixed, "key").join(sets.drop("shingles"), "node")
+
 
-    Only classes that share one of the ``entries`` tables with another component take part.
+def sketched_pairs(entries: DataFrame, others: DataFrame, order: str, min_percent: int = MIN_PERCENT) -> DataFrame:
+    """Distinct pairs from different components that share a table and, by their sketches, may be similar enough.
+
+    ``order`` compares the components: ``<`` takes each pair of equal sides once, ``<>`` all of unequal sides.
     """
-    several = [F.min("component").alias("low"), F.max("component").alias("high")]
-    named = entries.join(linked, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    mixed = named.join(named.groupBy("key").agg(*several).where("low < high").select("key"), "key")
-    draw = np.random.default_rng(key_groups)
-    chosen = [draw.choice(2 * GROUPS, key_groups, replace=False).tolist() for _ in range(KEYS)]
-    keys = F.array(*[F.xxhash64(F.lit(k), *[F.col("groups")[g] for g in groups]) for k, groups in enumerate(chosen)])
-    tables = stage(mixed.select("node", "component").distinct().join(classes, "node")
-                   .select(F.explode(keys).alias("key"), "node", "component"), "near-duplicates")
-    ranks = [F.struct(F.xxhash64("component", "key", F.lit(k)), F.xxhash64("node", F.lit(k)), "node", "component")
+    differ = " + ".join(f"bit_count(l.{b} ^ r.{b})" for b in SKETCH)
+    # Sets of s elements together that differ in d share (s - d) / 2 of (s + d) / 2.
+    near = f"{100 + min_percent} * ({differ}) <= {100 - min_percent} * (l.size + r.size)"
+    sizes = f"100 * least(l.size, r.size) >= {min_percent} * greatest(l.size, r.size)"
+    apart = f"l.component {order} r.component"
+    both = entries.alias("l").join(others.alias("r"), F.expr(f"l.key = r.key and {apart} and {sizes} and {near}"))
+    return both.select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")).distinct()
+
+
+def table_leaders(entries: DataFrame) -> DataFrame:
+    """A few entries of each table, every component standing as good a chance as another."""
+    whole = F.struct(*entries.columns)
+    ranks = [F.struct(F.xxhash64("component", "key", F.lit(k)), F.xxhash64("node", "key", F.lit(k)), whole.alias("entry"))
              for k in range(LEADERS)]
-    heads = (tables.groupBy("key").agg(*several, F.array([F.min(r) for r in ranks]).alias("heads")).where("low < high")
-             .select("key", F.explode("heads").alias("head")))
-    return (tables.join(heads, "key").where("component <> head.component")
-            .select(F.least("node", "head.node").alias("a"), F.greatest("node", "head.node").alias("b")).distinct())
+    heads = entries.groupBy("key").agg(F.array_distinct(F.array([F.min(r)["entry"] for r in ranks])).alias("heads"))
+    return heads.select(F.explode("heads").alias("head")).select("head.*")
 
 
 def _probably_wanted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -189,12 +216,13 @@ def link_classes(classes: DataFrame, docs: DataFrame) -> DataFrame:
     texts = _probably_wanted(docs.select(F.col("doc_id").alias("node"), "text"), wanted)
     texts = texts.join(wanted, "node").dropDuplicates(["node"])
     # An inner join, as a semi join would be planned ahead of the bit table.
-    sets = stage(texts.mapInArrow(_sets, "node long, shingles array<long>"), "near-duplicates")
+    sets = stage(texts.mapInArrow(_sets, SETS), "near-duplicates")
     links = stage(confirm(pairs, sets), "near-duplicates")
     linked = components(links)
-    for key_groups in LONGER_KEYS:
-        pairs = stage(further_pairs(classes, entries, linked, key_groups), "near-duplicates")
-        more = stage(confirm(pairs, sets), "near-duplicates")
+    for leaders_only in (True, False):
+        rest = stage(unjoined_entries(entries, linked, sets), "near-duplicates")
+        pairs = sketched_pairs(rest, table_leaders(rest), "<>") if leaders_only else sketched_pairs(rest, rest, "<")
+        more = stage(confirm(stage(pairs, "near-duplicates"), sets), "near-duplicates")
         if not more.isEmpty():
             links = links.unionByName(more)
             linked = components(links)

@@ -143,6 +143,17 @@ def test_near_duplicates_in_a_large_group_with_a_common_passage(spark):
     assert {r.node: r.component for r in found} == {i: i // 2 * 2 for i in range(40)}
 
 
+def test_near_duplicates_that_share_a_single_large_table(spark):
+    corpus.prepare(spark)
+    passage = words(7, 64)
+    # Made-up texts: many more clusters than a table has leaders.
+    rows = [(2 * i + k, f"{passage} {words(100 + i, 12)}{' more' * k}", None, None, None) for i in range(150) for k in range(2)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    groups = "transform(sequence(0L, 19L), k -> if(k in (0, 10), k, 1000 + 20 * doc_id + k)) as groups"
+    found = near_duplicates.link_classes(docs.selectExpr("doc_id as node", groups), docs).collect()
+    assert {r.node: r.component for r in found} == {i: i // 2 * 2 for i in range(300)}
+
+
 def test_boilerplate_goes_by_share_of_the_host(spark):
     corpus.prepare(spark)
     rows = [(i, f"menu\n\nown {i}\nmenu", None, "a" if i < 20 else None, None) for i in range(25)] + [
