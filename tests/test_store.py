@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -122,6 +124,39 @@ def test_pushes_in_any_order_give_the_same_store(spark, scratch):
         assert all(store.read(t).count() == 6 for t in STATUS_TABLES)
 
 
+def _messages(spark, rows):
+    """Packed messages made up for the test, from a frame with ``source``, ``guid`` and ``date``."""
+    return M.identified(rows.selectExpr(
+        "source", "guid as dataMessageGUID", "'Hall' as sensorName", "7 as applicationID", "71042 as networkID",
+        "date as messageDate", "'1' as rawData", "'T' as dataType", "cast(source as string) as dataValue", "'1' as plotValues",
+        "'Celsius' as plotLabels", "90 as batteryLevel", "5d as signalStrength", "'False' as pendingChange", "3d as voltage"),
+        None, "source", None)
+
+
+def test_first_copies_of_any_day_and_number(spark, scratch):
+    rows = spark.range(3000).selectExpr(
+        "id as source", "if(id % 10 = 0, null, concat('g', if(id % 3 = 0, id % 100, id))) as guid",
+        "timestamp_ntz'2024-02-01 00:00:00' + make_dt_interval(cast(id % 7 as int)) as date")
+    staged = _messages(spark, rows).withColumn("message_day", F.to_date("messageDate"))
+    first = {}
+    for r in staged.orderBy("source").collect():
+        first.setdefault(r["message_key"], r)
+    found = ST.first_copies(staged, scratch).collect()
+    assert len(found) == len(first) < 3000 and {r["message_key"]: r for r in found} == first
+
+
+def test_a_load_moves_few_bytes_for_each_reading(spark, scratch):
+    day = "timestamp_ntz'2024-02-01 00:00:00' as date"
+    rows = spark.range(20_000).selectExpr("id as source", "md5(cast(id as string)) as guid", day)
+    store = Store(spark, f"{scratch}/store").create()
+    keyed = ST.load_messages(store, _messages(spark, rows), f"{scratch}/stage")
+    assert keyed.select("readingID").distinct().count() == store.read("readings").count() == 20_000
+    for table in STATUS_TABLES:
+        files = glob.glob(f"{store.path(table)}/*/*.parquet")
+        # A reading and a message id of 16 random bytes each; as plain text they take 68.
+        assert sum(map(os.path.getsize, files)) < 50 * 20_000
+
+
 def test_status_rows_go_with_their_readings(spark, scratch):
     day = "2024-02-{:02d} 08:00:00".format
     pushes = _pushes(spark, [(1, 5, [("a", "Hall", day(3), "1|2", "Celsius|Dew", "90"), ("b", "Attic", day(4), "3", "Celsius", "80"),
