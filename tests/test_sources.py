@@ -116,3 +116,20 @@ def test_bodies_are_valid_when_they_are_one_json_object(spark):
     parsed = envelopes.parse_envelopes(frame)
     assert [r.valid for r in parsed.orderBy("push_id").collect()] == [True] * 3 + [False] * 6
     assert [r.sensorID for r in envelopes.sensor_messages(parsed).collect()] == ["1"]
+
+
+def test_export_folders_share_listing_tasks(spark, scratch):
+    most = 4 * spark.sparkContext.defaultParallelism
+    sensors = spark.range(most + 40).selectExpr("id as sensorID", "id as log_id")
+    K.write_csv(sensors, f"{scratch}/exports", partition_by=["sensorID"])
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.sparkContext.setJobGroup("list-exports", "")
+    try:
+        SRC.read_sensor_exports(spark, f"{scratch}/exports")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup("list-exports") for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= most
+    assert spark.conf.get(setting) == before
