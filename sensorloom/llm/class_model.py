@@ -3,8 +3,9 @@
 The model predicts each token from the class of the one before: the probability of
 the next class, times that of the word within its class.  Frequent words are dealt to
 classes by exchange clustering: a word moves to the class in which it makes the
-sequence of classes most probable.  All other words share one class, unknown ones
-included.  A unigram model smooths the result.
+sequence of classes most probable.  Less frequent words then join the class that suits
+them best by the same measure.  Only words seen too rarely to tell share one class, unknown
+ones included.  A unigram model smooths the result.
 
 How the work is spread:
 
@@ -15,8 +16,11 @@ How the work is spread:
 3. In each sweep, Spark adds up in which classes each word's neighbours are.  Tasks move
    the words they hold, each with its own copy of the table of classes, whose size is
    fixed; the moves meet in the next sweep.
-4. Every block is scored with the classes of the frequent words.  As each makes up a fixed
-   share of the corpus, their number is bounded and they can be sent to every task.
+4. The classes of the frequent words are sent to every task.  As each makes up a fixed share
+   of the corpus, their number is bounded.
+5. The other words can be any number, so they stay with the tasks that own their ranges of
+   hashes.  Each block sends in which classes their neighbours are and gets their classes back.
+6. Every block is scored with the classes of its own words.
 
 - Tokens are runs of characters other than ASCII white space with A-Z in lower case,
   and one end of text.  A null text counts as empty: its only token is the end.
@@ -30,7 +34,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,12 +43,15 @@ from sensorloom.llm.corpus import read, stage, stage_in_place
 
 #: The end of a text, as a word's hash.
 END = 0x5EED
-#: Classes: 0 for the end, 1 for all words that are not frequent, the others for exchange.
+#: Classes: 0 for the end, 1 for words with too few occurrences to choose a class, the others for all other words.
 CLASSES = 64
 OTHERS = 1
-#: A word is frequent if it makes up this share of all tokens, so there are 100,000 frequent words at most;
-#: from so many occurrences its neighbours tell enough to choose its class.
-FREQUENT_SHARE, OCCURRENCES = 1 / 100_000, 20
+#: Where a neighbour of a word is: in a class before it, in a class after it, or the word itself.
+PLACES = 2 * CLASSES + 1
+#: From so many occurrences the neighbours of a word tell enough to choose its class.
+OCCURRENCES = 20
+#: Words that make up this share of all tokens, 100,000 at most, shape the classes; the others join them.
+FREQUENT_SHARE = 1 / 100_000
 SWEEPS = 3
 BLOCK_BYTES = 4 << 20
 #: Entries of the blocks' word lists that one task adds up on average.
@@ -95,11 +102,33 @@ class Block:
         self.trained = np.repeat(row["trained"].values.to_numpy(zero_copy_only=False).astype(bool), self.sizes)
         self.number = row["block"].as_py()
         if "counts" in row:
-            lent = sorted(row["counts"].values.to_pylist(), key=lambda r: r["range"])
-            self.counts = np.concatenate([np.frombuffer(r["total"], np.int64) for r in lent])
+            totals = self._lent(row["counts"], "total", np.int64)
+            self.counts = np.concatenate(totals)
+            #: Where each range of hashes begins and the last one ends.
+            self.cuts = np.cumsum([0, *map(len, totals)])
+        if "joined" in row:
+            self.joined = np.concatenate(self._lent(row["joined"], "classes", np.uint8))
         #: The token before each one; a text starts after the end of another.
         self.before = np.concatenate([np.flatnonzero(self.words == END), self.tokens[:-1]])
 
+    @staticmethod
+    def _lent(rows: pa.Scalar, name: str, kind: type) -> list[np.ndarray]:
+        return [np.frombuffer(r[name], kind) for r in sorted(rows.values.to_pylist(), key=lambda r: r["range"])]
+
+    def joining(self, frequent: int) -> np.ndarray:
+        """Which words join the classes of the frequent ones."""
+        return (self.counts >= OCCURRENCES) & (self.counts < frequent) & (self.words != END)
+
+    def classes(self, chosen: np.ndarray, frequent: int) -> np.ndarray:
+        """The class of every word; ``chosen`` has the names of frequent words, in order, and their classes."""
+        keys, values = np.append(chosen, [[1 << 32, OTHERS]], axis=0).T
+        at = np.searchsorted(keys, short(self.words))
+        classes = np.where((keys[at] == short(self.words)) & (self.counts >= frequent), values[at], OTHERS)
+        classes[self.words == END] = 0
+        if hasattr(self, "joined"):
+            classes[self.joining(frequent)] = self.joined
+        return classes
+
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
@@ -165,10 +194,11 @@ def _entropy(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
-def _exchange(table: np.ndarray, own: int, before: np.ndarray, after: np.ndarray, itself: int) -> int:
+def _exchange(table: np.ndarray, own: int, before: np.ndarray, after: np.ndarray, itself: int, empty: bool = True) -> int:
     """Move one word to its best class; ``table`` counts which class follows which and is kept up to date.
 
     ``before`` and ``after`` count the classes around the word, ``itself`` its pairs with itself.
+    Without ``empty`` the word only moves to a class that holds others, and stays if there is none.
     """
     table[:, own] -= before
     table[own] -= after
@@ -183,7 +213,9 @@ def _exchange(table: np.ndarray, own: int, before: np.ndarray, after: np.ndarray
     gain -= _entropy(rows + after.sum() + itself) - _entropy(rows)
     gain -= _entropy(columns + before.sum() + itself) - _entropy(columns)
     gain[:OTHERS + 1] = -np.inf
-    best = int(np.argmax(gain))
+    if not empty:
+        gain[rows + columns == 0] = -np.inf
+    best = int(np.argmax(gain)) if gain.max() > -np.inf else own
     table[:, best] += before
     table[best] += after
     table[best, best] += itself
@@ -216,7 +248,7 @@ def cluster(pairs: DataFrame, sweeps: int = SWEEPS) -> tuple[DataFrame, np.ndarr
             for batch in batches:
                 moved = []
                 for own, near in zip(batch.column("own").to_pylist(), batch.column("near"), strict=True):
-                    around = np.zeros(2 * CLASSES + 1)
+                    around = np.zeros(PLACES)
                     around[near.values.field("place").to_numpy()] = near.values.field("n").to_numpy()
                     moved.append(_exchange(table, own, around[:CLASSES], around[CLASSES:-1], around[-1]))
                 yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(moved, pa.int32())], ["word", "value"])
@@ -231,6 +263,72 @@ def cluster(pairs: DataFrame, sweeps: int = SWEEPS) -> tuple[DataFrame, np.ndarr
     return classes, class_table(pairs, classes)[1]
 
 
+def join_classes(counted: DataFrame, frequent: int, chosen: Broadcast, table: np.ndarray) -> tuple[DataFrame, int]:
+    """The class of every word that is neither frequent nor too rare, for each block, and the number of these words.
+
+    A word's class depends on its own neighbours and on ``table`` only, not on other words that join.
+    """
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            classes, joining = block.classes(chosen.value, frequent), block.joining(frequent)
+            number = np.cumsum(joining) - 1
+            a, b = block.before[block.trained], block.tokens[block.trained]
+            itself = a == b
+            around = [number[w[own]] * PLACES + place[own] for w, place, own in (
+                (b, classes[a], joining[b] & ~itself), (a, CLASSES + classes[b], joining[a] & ~itself),
+                (a, np.full(len(a), 2 * CLASSES), joining[a] & itself))]
+            near, n = np.unique(np.concatenate(around), return_counts=True)
+            # Words are numbered anew in each range.
+            first = np.concatenate([[0], np.cumsum(joining)])[block.cuts]
+            cuts = np.searchsorted(near, first * PLACES)
+            near -= np.repeat(first[:-1] * PLACES, np.diff(cuts))
+            ranges = len(first) - 1
+            yield pa.RecordBatch.from_pydict({
+                "range": pa.array(range(ranges), pa.int32()), "block": pa.array([block.number] * ranges, pa.int64()),
+                "words": pa.ListArray.from_arrays(first.astype(np.int32), pa.array(block.words[joining])),
+                "near": pa.ListArray.from_arrays(cuts.astype(np.int32), pa.array(near.astype(np.int32))),
+                "n": pa.ListArray.from_arrays(cuts.astype(np.int32), pa.array(n.astype(np.int32)))})
+
+    def choose(rows: pa.Table) -> pa.Table:
+        words, near, n = (rows[c].combine_chunks() for c in ("words", "near", "n"))
+        ends = np.cumsum(np.diff(words.offsets.to_numpy()))
+        distinct, places = np.unique(words.flatten().to_numpy(), return_inverse=True)
+        start = np.repeat(np.concatenate([[0], ends[:-1]]), np.diff(near.offsets.to_numpy()))
+        word, place = np.divmod(near.flatten().to_numpy(), PLACES)
+        near, at = np.unique(places[start + word] * PLACES + place, return_inverse=True)
+        n = np.bincount(at, n.flatten().to_numpy())
+        cuts = np.searchsorted(near, np.arange(len(distinct) + 1) * PLACES)
+        best = np.empty(len(distinct), np.uint8)
+        for k, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+            around = np.zeros(PLACES)
+            around[near[lo:hi] % PLACES] = n[lo:hi]
+            best[k] = _exchange(table.copy(), OTHERS, around[:CLASSES], around[CLASSES:-1], around[-1], empty=False)
+        return pa.table({"block": rows["block"], "range": rows["range"],
+                         "classes": pa.array([c.tobytes() for c in np.split(best[places], ends[:-1])], pa.binary()),
+                         "n_words": (np.arange(len(rows)) == 0) * np.count_nonzero(best != OTHERS)})
+
+    joined = stage(counted.mapInArrow(send, "range int, block long, words array<long>, near array<int>, n array<int>")
+                   .groupBy("range").applyInArrow(choose, "block long, range int, classes binary, n_words long"), "class-model")
+    return joined.select("block", "range", "classes"), joined.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
+
+
+def follow_table(classed: DataFrame, frequent: int, chosen: Broadcast) -> np.ndarray:
+    """How often each class follows each, with the classes of all words."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CLASSES * CLASSES, np.int64)
+        for block in _blocks(batches):
+            classes = block.classes(chosen.value, frequent)
+            pairs = classes[block.before] * CLASSES + classes[block.tokens]
+            total += np.bincount(pairs[block.trained], minlength=len(total))
+        pair = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"pair": pair, "n": total[pair]})
+
+    table = np.zeros(CLASSES * CLASSES)
+    for pair, n in classed.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect():
+        table[pair] = n
+    return table.reshape(CLASSES, CLASSES)
+
+
 def score_texts(docs: DataFrame, trained: Column) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every text, as base-10 logarithms.
 
@@ -245,18 +343,18 @@ def score_texts(docs: DataFrame, trained: Column) -> DataFrame:
     classes, table = cluster(stage(count_pairs(counted, frequent), "class-model"))
     chosen = np.array([tuple(r) for r in classes.select("word", "value").orderBy("word").collect()], np.int64).reshape(-1, 2)
     shared = docs.sparkSession.sparkContext.broadcast(chosen)
+    joined, n_joined = join_classes(counted, frequent, shared, table)
+    classed = _lend(counted, "joined", joined)
+    table = follow_table(classed, frequent, shared)
     # How often the words of each class occur, and how many the class of all others has.
     total = table.sum(axis=0)
-    n_others = n_words - len(chosen) - 1
+    n_others = n_words - len(chosen) - n_joined - 1
     follows = table + total / max(n_all, 1)
     follows /= np.maximum(follows.sum(axis=1, keepdims=True), 1e-300)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, values = np.append(shared.value, [[1 << 32, OTHERS]], axis=0).T
         for block in _blocks(batches):
-            at = np.searchsorted(keys, short(block.words))
-            classes = np.where((keys[at] == short(block.words)) & (block.counts >= frequent), values[at], OTHERS)
-            classes[block.words == END] = 0
+            classes = block.classes(shared.value, frequent)
             other = classes == OTHERS
             unigram = (block.counts + 1) / (n_all + n_words + 1)
             within = (block.counts + other) / np.maximum(total[classes] + other * (n_others + 1), 1)
@@ -268,7 +366,7 @@ def score_texts(docs: DataFrame, trained: Column) -> DataFrame:
                  pa.array(T.row_sums(np.log10(unigram)[block.tokens], bounds)), pa.array(T.row_sums(mixed, bounds))],
                 ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    scored = counted.mapInArrow(score, SCORES)
+    scored = classed.mapInArrow(score, SCORES)
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(n_all).cast("long").alias("train_tokens"), "base_score", "score")
 
 

@@ -47,6 +47,20 @@ def test_classes_predict_held_out_texts_better(docs):
     assert 0.8 * math.log10(2) < gain <= 1.1 * math.log10(2)
 
 
+def test_less_frequent_words_join_the_classes(spark, monkeypatch):
+    corpus.prepare(spark)
+    monkeypatch.setattr(class_model, "FREQUENT_SHARE", 1 / 50)
+    # Made-up texts in which one word in ten is a rarer noun or verb; the last texts hold no others.
+    draw = random.Random(5)
+    things, acts = [f"thing{i}" for i in range(12)], [f"act{i}" for i in range(12)]
+    texts = [" ".join(draw.choice(((NOUNS, VERBS), (things, acts))[k >= 600 or draw.random() < 0.1][i % 2]) for i in range(30))
+             for k in range(620)]
+    docs = spark.createDataFrame([(k, t, None) for k, t in enumerate(texts)], SCHEMA)
+    asked = class_model.score_texts(docs, F.col("doc_id") < 600).where("doc_id >= 600").collect()
+    gain = sum(r.score - r.base_score for r in asked) / sum(r.n_tokens for r in asked)
+    assert 0.8 * math.log10(2) < gain <= 1.1 * math.log10(2)
+
+
 def test_chances_of_short_texts_stay_below_one(spark, docs):
     texts = ["", "never seen", *NOUNS, *VERBS]
     asked = spark.createDataFrame([(1000 + i, t, None) for i, t in enumerate(texts)], SCHEMA)
