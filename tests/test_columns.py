@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -32,6 +33,12 @@ def test_explode_edges(spark):
     assert second == ""
 
 
+def test_plain_split_equals_the_pattern(spark):
+    texts = ["", "|", "a%2cb%7cc|d", "%7%2cc|%2%7cc", "%2C%7C", "%%2c%7c%7c", "1|2|", "\\|x.y"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", C.split_any("t").alias("parts")).collect()
+    assert [r.parts for r in rows] == [re.split(r"%2c|\||%7c", r.t) for r in rows]
+
+
 def test_trim_trailer_prefix_rules(spark):
     df = packed(spark, [(1, "AIR Velocity - 1", "1.5%7c20%7c0", "", "", "", ""),
                         (2, "air velocity x", "abc", "", "", "", ""),
